@@ -15,7 +15,10 @@ from quadrant.operators.spatial import hot_zones
 from quadrant.session import shared_dir
 from quadrant.sources.geometry import load_rectangles
 from quadrant.sources.sinks import write_csv
-from quadrant.sources.tables import read_table
+from quadrant.sources.tables import SCHEMAS, read_table, table_path
+
+TRIPS_SCHEMA = SCHEMAS["trips"]
+ZONES_SCHEMA = SCHEMAS["zones"]
 from quadrant.sources.trips import BAD_POINT, BAD_TIME, OK, OUTSIDE, latest_per_trip, parse_pickups, status_name
 
 
@@ -152,3 +155,46 @@ def hot_zone_analysis(spark: SparkSession, base_dir: str, output_path: str | Non
     out = output_path or shared_dir(spark, "hot_zone_analysis")
     return run_hot_zone_analysis(spark, read_table(spark, base_dir, "trips"),
                                  read_table(spark, base_dir, "zones"), out)
+
+
+# ---------------------------------------------------------------------------
+# task batch
+
+TASK_SCHEMA = T.StructType([T.StructField("task_index", T.IntegerType()),
+                            T.StructField("task_name", T.StringType()),
+                            T.StructField("output_path", T.StringType()),
+                            T.StructField("rows_written", T.LongType())])
+
+_TASK_ARITY = {"hotzoneanalysis": 2, "hotcellanalysis": 1}
+
+
+def run_hotspot_tasks(spark: SparkSession, output_prefix: str, tasks) -> DataFrame:
+    """Run ('hotzoneanalysis', trips_path, zones_path) and ('hotcellanalysis', trips_path)
+    tasks in order; task i replaces the folder ``output_prefix + i``.
+
+    A task with an unknown name or the wrong number of parameters stops the
+    batch before it writes anything; earlier tasks keep their output.
+    """
+    done = []
+    for i, (name, *params) in enumerate(tasks):
+        kind = str(name).lower()
+        if kind not in _TASK_ARITY or len(params) != _TASK_ARITY[kind]:
+            raise ValueError(f"task {i}: unknown task or wrong parameter count: {name!r} {params!r}")
+        out = f"{output_prefix}{i}"
+        trips = spark.read.schema(TRIPS_SCHEMA).parquet(params[0])
+        if kind == "hotzoneanalysis":
+            zones = spark.read.schema(ZONES_SCHEMA).parquet(params[1])
+            result = run_hot_zone_analysis(spark, trips, zones, out)
+        else:
+            result = run_hot_cell_analysis(spark, trips, out)
+        done.append((i, str(name), out, result.count()))
+        result.unpersist()
+    return spark.createDataFrame(done, TASK_SCHEMA)
+
+
+def hotspot_task_batch(spark: SparkSession, base_dir: str, output_prefix: str | None = None) -> DataFrame:
+    """A hot-zone task followed by a hot-cell task over the stored tables."""
+    prefix = output_prefix or shared_dir(spark, "hotspot_task_batch") + "/output"
+    tasks = [("hotzoneanalysis", table_path(base_dir, "trips"), table_path(base_dir, "zones")),
+             ("hotcellanalysis", table_path(base_dir, "trips"))]
+    return run_hotspot_tasks(spark, prefix, tasks)
