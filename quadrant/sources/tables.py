@@ -44,3 +44,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, base_dir, name) for name in names}
+
+
+def table_glob(base_dir: str, name: str) -> str:
+    """A glob matching the table's file, usable as a file stream source path.
+
+    The stream source watches the folder of a glob, so new files named like the
+    table are picked up as they arrive.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
