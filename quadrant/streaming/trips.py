@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quadrant.functions.parsing import all_present, number_fields, utc_time
 from quadrant.operators.hotspots import cell_index
-from quadrant.operators.spatial import range_join
+from quadrant.operators.spatial import hot_zones
 from quadrant.operators.upsert import merge_latest, read_table_if_exists
 from quadrant.sources.geometry import load_rectangles
 from quadrant.sources.tables import SCHEMAS
@@ -52,47 +52,67 @@ def current_trips(spark: SparkSession, root: str) -> DataFrame:
         "trip_id", "pickup_ts", "x", "y", "fare_amount", "received_at")
 
 
+def first_arrivals(stream: DataFrame, values: list[str]) -> DataFrame:
+    """Per trip_id: the values of its first-received row and when that row arrived.
+
+    A streaming aggregation keyed by trip_id keeps, in Spark's state store,
+    ``min_by(value, received_at)`` for each value column.  ``current_timestamp``
+    is fixed per micro-batch (and reused when a batch is replayed), so
+    ``first_batch`` is the batch time of the first-received row and
+    ``batch_time`` the time of the latest batch touching the trip.  A trip is
+    new in a batch exactly when the two are equal.
+    """
+    tagged = stream.withColumn("_at", F.current_timestamp())
+    return tagged.groupBy("trip_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.max("received_at").alias("last_received"),
+        *[F.min_by(c, "received_at").alias(c) for c in values],
+        F.min_by("_at", "received_at").alias("first_batch"),
+        F.max("_at").alias("batch_time"))
+
+
+def new_in_batch(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("first_batch") == F.col("batch_time"))
+
+
 def start_daily_cell_counts(spark: SparkSession, source: str, root: str,
-                            allowance: str = "48 hours", step: float = 0.01,
+                            allowance_hours: int = 48, step: float = 0.01,
                             available_now: bool = True):
-    """Per-day pickup counts per cell, each trip once, late rows not counted.
+    """Per-day pickup counts per cell, each trip once, from its first-received row.
 
-    A row is late when it arrives more than ``allowance`` after its pickup (the
-    wall time read as UTC).  Event time for the watermark is the pickup, capped
-    at the arrival time so a bad future date cannot close days early.  Running
-    counts are merged into ``<root>/counts``; once the watermark passes a day,
-    its final counts are written to ``<root>/closed/day=<date>``.
+    That row counts when its pickup (wall time read as UTC) and point parse
+    and it arrived at most ``allowance_hours`` after the pickup.  Each batch
+    writes its partial counts under ``<root>/partials/batch_id=<id>``; a day
+    whose lateness allowance has passed (by the latest arrival seen) gets its
+    final counts written to ``<root>/closed/day=<date>``.
     """
-    counts_path, closed_path = os.path.join(root, "counts"), os.path.join(root, "closed")
+    partials, closed = os.path.join(root, "partials"), os.path.join(root, "closed")
     x, y = number_fields("pickup_point", 2, drop_parens=True)
-    pickup = utc_time("pickup_time")
     stream = read_stream(spark, source, TRIPS).select(
-        "trip_id", "received_at", pickup.alias("pickup"), x.alias("lon"), y.alias("lat"))
-    on_time = (all_present(F.col("pickup"), F.col("lon"), F.col("lat"))
-               & (F.col("received_at") <= F.col("pickup") + F.expr(f"INTERVAL {allowance}")))
-    cells = stream.where(on_time).select(
-        "trip_id", "received_at",
-        cell_index("lon", step).alias("x"), cell_index("lat", step).alias("y"),
-        F.to_date(F.col("pickup")).alias("day"),
-        F.least(F.col("pickup"), F.col("received_at")).alias("event_ts"))
-    firsts = cells.withWatermark("event_ts", allowance).dropDuplicatesWithinWatermark(["trip_id"])
-    counts = (firsts.groupBy(F.window("event_ts", "1 day"), "x", "y", "day")
-              .agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("seen_until")))
+        "trip_id", "received_at", utc_time("pickup_time").alias("pickup"), x.alias("lon"), y.alias("lat"))
+    firsts = first_arrivals(stream, ["pickup", "lon", "lat"])
+    allowance = F.expr(f"INTERVAL {int(allowance_hours)} HOURS")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("window.start").alias("window_start"), "x", "y", "day", "n", "seen_until")
-        # counts of a group only grow, so keeping the greatest is exact and idempotent
-        merged = merge_latest(batch.sparkSession, counts_path, rows,
-                              ["x", "y", "day", "window_start"], ["n"])
-        horizon = merged.agg(F.max("seen_until")).first()[0]
+        spark_ = batch.sparkSession
+        batch = batch.persist()
+        on_time = (all_present(F.col("pickup"), F.col("lon"), F.col("lat"))
+                   & (F.col("received_at") <= F.col("pickup") + allowance))
+        counted = new_in_batch(batch).where(on_time).select(
+            cell_index("lon", step).alias("x"), cell_index("lat", step).alias("y"),
+            F.to_date("pickup").alias("day"))
+        part = counted.groupBy("x", "y", "day").agg(F.count(F.lit(1)).alias("n"))
+        write_batch_partition(part, partials, batch_id)
+        horizon = batch.agg(F.max("last_received")).first()[0]
+        batch.unpersist()
         if horizon is None:
             return
-        closes = F.col("day") <= F.to_date(F.lit(horizon) - F.expr(f"INTERVAL {allowance}") - F.expr("INTERVAL 1 DAY"))
-        final = (merged.where(closes).groupBy("day", "x", "y").agg(F.sum("n").alias("n")))
-        (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(closed_path))
+        totals = spark_.read.parquet(partials).groupBy("day", "x", "y").agg(F.sum("n").alias("n"))
+        done = totals.where(F.col("day") <= F.to_date(F.lit(horizon) - allowance - F.expr("INTERVAL 1 DAY")))
+        (done.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(closed))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -100,44 +120,40 @@ def start_daily_cell_counts(spark: SparkSession, source: str, root: str,
 
 def daily_cell_counts(spark: SparkSession, root: str) -> DataFrame:
     """x, y, day, n over closed and still open days."""
-    counts = read_table_if_exists(spark, os.path.join(root, "counts"))
-    if counts is None:
+    parts = read_table_if_exists(spark, os.path.join(root, "partials"))
+    if parts is None:
         return spark.createDataFrame([], "x int, y int, day date, n long")
-    return counts.groupBy("x", "y", "day").agg(F.sum("n").cast("long").alias("n"))
+    return parts.groupBy("x", "y", "day").agg(F.sum("n").cast("long").alias("n"))
 
 
 def start_zone_counts(spark: SparkSession, source: str, zones: DataFrame, root: str,
-                      dedupe_horizon: str = "30 days", available_now: bool = True):
+                      available_now: bool = True):
     """Running pickups per zone rectangle, each trip counted once from its first row.
 
-    Re-sends arriving within ``dedupe_horizon`` of the first row are dropped
-    by the streaming de-duplication state.  The zones are a static table
-    joined through the grid range join.
+    New trips of each batch go through the grid range join against the static
+    zones; per-batch counts land under ``<root>/partials/batch_id=<id>``.
     """
-    counts_path = os.path.join(root, "counts")
+    partials = os.path.join(root, "partials")
     x, y = number_fields("pickup_point", 2, drop_parens=True)
     stream = read_stream(spark, source, TRIPS).select("trip_id", "received_at", x.alias("x"), y.alias("y"))
-    firsts = (stream.withWatermark("received_at", dedupe_horizon)
-              .dropDuplicatesWithinWatermark(["trip_id"])
-              .where(all_present(F.col("x"), F.col("y"))))
+    firsts = first_arrivals(stream, ["x", "y"])
     rects = load_rectangles(zones).select("rectangle", "xmin", "ymin", "xmax", "ymax")
-    pairs = range_join(firsts, rects)
-    counts = pairs.groupBy("rectangle").agg(F.count(F.lit(1)).alias("noOfPoints"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, counts_path, batch, ["rectangle"], ["noOfPoints"], buckets=8)
+        points = new_in_batch(batch).where(all_present(F.col("x"), F.col("y"))).select("x", "y")
+        write_batch_partition(hot_zones(points, rects), partials, batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def zone_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = read_table_if_exists(spark, os.path.join(root, "counts"))
-    if counts is None:
+    parts = read_table_if_exists(spark, os.path.join(root, "partials"))
+    if parts is None:
         return spark.createDataFrame([], "rectangle string, noOfPoints long")
-    return counts.select("rectangle", F.col("noOfPoints").cast("long").alias("noOfPoints"))
+    return parts.groupBy("rectangle").agg(F.sum("noOfPoints").cast("long").alias("noOfPoints"))
 
 
 __all__ = ["start_trip_ingest", "current_trips", "start_daily_cell_counts", "daily_cell_counts",
