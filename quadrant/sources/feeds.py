@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.functions.parsing import finite_number, strip_space, whole_number
+from quadrant.functions.parsing import finite_or_null, number_or_null, strip_space, whole_number
 
 REASONS = ("empty", "field_count", "bad_number", "out_of_range", "resent")
 
@@ -21,25 +21,26 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     'out_of_range'.  Re-sends are found by :func:`mark_resent`, which needs to
     compare lines with each other.
     """
-    text = strip_space("line")
-    fields = F.split(text, "::", -1)
-    userid = whole_number(F.get(fields, 0))
-    movieid = whole_number(F.get(fields, 1))
-    rating = finite_number(F.get(fields, 2))
-    timestamp = whole_number(F.get(fields, 3))
+    staged = feed.select("line_id", "line", "received_at", strip_space("line").alias("_text"))
+    staged = staged.withColumn("_fields", F.split(F.col("_text"), "::", -1))
+    fields = F.col("_fields")
+    staged = staged.select(
+        "*",
+        whole_number(F.get(fields, 0)).alias("userid"),
+        whole_number(F.get(fields, 1)).alias("movieid"),
+        number_or_null(F.get(fields, 2)).alias("_rating"),
+        whole_number(F.get(fields, 3)).alias("timestamp"))
+    staged = staged.withColumn("rating", finite_or_null("_rating"))
+    rating = F.col("rating")
     reason = (
-        F.when(F.col("line").isNull() | (text == ""), F.lit("empty"))
+        F.when(F.col("line").isNull() | (F.col("_text") == ""), F.lit("empty"))
         .when(F.size(fields) != 4, F.lit("field_count"))
-        .when(userid.isNull() | movieid.isNull() | rating.isNull() | timestamp.isNull(),
-              F.lit("bad_number"))
+        .when(F.col("userid").isNull() | F.col("movieid").isNull() | rating.isNull()
+              | F.col("timestamp").isNull(), F.lit("bad_number"))
         .when((rating < 0) | (rating > 5), F.lit("out_of_range"))
     )
-    return feed.select(
-        "line_id", "line", "received_at",
-        userid.alias("userid"), movieid.alias("movieid"),
-        rating.alias("rating"), timestamp.alias("timestamp"),
-        reason.alias("reason"),
-    )
+    return staged.select("line_id", "line", "received_at", "userid", "movieid", "rating", "timestamp",
+                         reason.alias("reason"))
 
 
 def mark_resent(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.functions.parsing import all_present, number_fields, wall_clock_time
+from quadrant.functions.parsing import all_present, with_number_fields, with_wall_clock_time
 
 TRIP_COLUMNS = ("trip_id", "vendor", "medallion", "pickup_time", "dropoff_time",
                 "passenger_count", "trip_distance", "pickup_point", "dropoff_point",
@@ -36,13 +36,13 @@ def parse_pickups(trips: DataFrame, *keep: str) -> DataFrame:
 
     status is BAD_TIME, BAD_POINT (first that applies) or OK.
     """
-    x, y = number_fields("pickup_point", 2, drop_parens=True)
-    ts = wall_clock_time("pickup_time")
-    status = (F.when(ts.isNull(), F.lit(BAD_TIME))
-              .when(~all_present(x, y), F.lit(BAD_POINT))
+    base = trips.select("trip_id", "received_at", *keep, "pickup_time", "pickup_point")
+    parsed = with_number_fields(with_wall_clock_time(base, "pickup_time", "pickup_ts"),
+                                "pickup_point", ["x", "y"], drop_parens=True)
+    status = (F.when(F.col("pickup_ts").isNull(), F.lit(BAD_TIME))
+              .when(~all_present(F.col("x"), F.col("y")), F.lit(BAD_POINT))
               .otherwise(F.lit(OK)))
-    return trips.select("trip_id", "received_at", *keep, ts.alias("pickup_ts"),
-                        x.alias("x"), y.alias("y"), status.alias("status"))
+    return parsed.select("trip_id", "received_at", *keep, "pickup_ts", "x", "y", status.alias("status"))
 
 
 def latest_per_trip(rows: DataFrame, cols: list[str]) -> DataFrame:

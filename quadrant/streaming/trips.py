@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrant.functions.parsing import all_present, number_fields, utc_time
+from quadrant.functions.parsing import all_present, with_number_fields, with_wall_clock_time
 from quadrant.operators.hotspots import cell_index
 from quadrant.operators.spatial import hot_zones
 from quadrant.operators.upsert import merge_latest, read_table_if_exists
@@ -87,9 +87,9 @@ def start_daily_cell_counts(spark: SparkSession, source: str, root: str,
     final counts written to ``<root>/closed/day=<date>``.
     """
     partials, closed = os.path.join(root, "partials"), os.path.join(root, "closed")
-    x, y = number_fields("pickup_point", 2, drop_parens=True)
-    stream = read_stream(spark, source, TRIPS).select(
-        "trip_id", "received_at", utc_time("pickup_time").alias("pickup"), x.alias("lon"), y.alias("lat"))
+    raw = read_stream(spark, source, TRIPS).select("trip_id", "received_at", "pickup_time", "pickup_point")
+    stream = with_number_fields(with_wall_clock_time(raw, "pickup_time", "pickup", utc=True),
+                                "pickup_point", ["lon", "lat"], drop_parens=True).drop("pickup_time", "pickup_point")
     firsts = first_arrivals(stream, ["pickup", "lon", "lat"])
     allowance = F.expr(f"INTERVAL {int(allowance_hours)} HOURS")
 
@@ -134,8 +134,8 @@ def start_zone_counts(spark: SparkSession, source: str, zones: DataFrame, root:
     zones; per-batch counts land under ``<root>/partials/batch_id=<id>``.
     """
     partials = os.path.join(root, "partials")
-    x, y = number_fields("pickup_point", 2, drop_parens=True)
-    stream = read_stream(spark, source, TRIPS).select("trip_id", "received_at", x.alias("x"), y.alias("y"))
+    raw = read_stream(spark, source, TRIPS).select("trip_id", "received_at", "pickup_point")
+    stream = with_number_fields(raw, "pickup_point", ["x", "y"], drop_parens=True).drop("pickup_point")
     firsts = first_arrivals(stream, ["x", "y"])
     rects = load_rectangles(zones).select("rectangle", "xmin", "ymin", "xmax", "ymax")
 
