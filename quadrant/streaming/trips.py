@@ -137,7 +137,7 @@ def start_zone_counts(spark: SparkSession, source: str, zones: DataFrame, root:
     raw = read_stream(spark, source, TRIPS).select("trip_id", "received_at", "pickup_point")
     stream = with_number_fields(raw, "pickup_point", ["x", "y"], drop_parens=True).drop("pickup_point")
     firsts = first_arrivals(stream, ["x", "y"])
-    rects = load_rectangles(zones).select("rectangle", "xmin", "ymin", "xmax", "ymax")
+    rects = load_rectangles(zones).select("zone_id", "rectangle", "xmin", "ymin", "xmax", "ymax")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         points = new_in_batch(batch).where(all_present(F.col("x"), F.col("y"))).select("x", "y")

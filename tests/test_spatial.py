@@ -85,8 +85,27 @@ def test_sql_functions(spark):
 
 def test_hot_zones_count_duplicate_zones_twice(spark):
     pts = spark.createDataFrame([(0.5, 0.5), (0.5, 0.5), (2.0, 2.0)], "x double, y double")
-    rects = spark.createDataFrame([("0,0,1,1", 0.0, 0.0, 1.0, 1.0), ("0,0,1,1", 0.0, 0.0, 1.0, 1.0),
-                                   ("5,5,6,6", 5.0, 5.0, 6.0, 6.0)],
-                                  "rectangle string, xmin double, ymin double, xmax double, ymax double")
+    rects = spark.createDataFrame([(1, "0,0,1,1", 0.0, 0.0, 1.0, 1.0), (2, "0,0,1,1", 0.0, 0.0, 1.0, 1.0),
+                                   (3, "5,5,6,6", 5.0, 5.0, 6.0, 6.0)],
+                                  "zone_id long, rectangle string, xmin double, ymin double, xmax double, ymax double")
     got = {r.rectangle: r.noOfPoints for r in S.hot_zones(pts, rects).collect()}
     assert got == {"0,0,1,1": 4}
+
+
+def test_range_counts_equal_brute_force(spark):
+    rng = random.Random(21)
+    pts = _points(spark, rng, 600)
+    pts += [(2000 + i, round(rng.uniform(0.2, 0.3), 3), round(rng.uniform(0.2, 0.3), 3)) for i in range(300)]
+    rects = _rects(rng, 80) + [(500, 0.2, 0.2, 0.3, 0.3), (501, -2.0, -2.0, 2.0, 2.0), (502, 0.25, -2.0, 0.25, 2.0),
+                               (503, -1.999, 0.5, 1.999, 0.5000001)]
+    pdf = spark.createDataFrame(pts, "place_id long, x double, y double")
+    rdf = spark.createDataFrame(rects, "zone_id long, xmin double, ymin double, xmax double, ymax double")
+    want = {}
+    for z, x0, y0, x1, y1 in rects:
+        n = sum(1 for _, x, y in pts if x0 <= x <= x1 and y0 <= y <= y1)
+        if n:
+            want[z] = n
+    for size in (None, 0.01, 0.003):
+        got = {r.zone_id: r["count"] for r in S.range_counts(S.weighted_points(pdf), rdf, "zone_id", size).collect()
+               if r["count"]}
+        assert got == want, size
