@@ -32,20 +32,25 @@ def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                 order: list[str], buckets: int = 64) -> DataFrame:
-    """Upsert ``updates`` into the table at ``path``; returns a frame reading the table."""
+                 order: list[str], buckets: int = 64, unique: bool = False) -> DataFrame:
+    """Upsert ``updates`` into the table at ``path``; returns a frame reading the table.
+
+    ``unique`` promises at most one update row per key, which lets the first
+    write of a new table skip the de-duplication.
+    """
     checkpoint_root(spark)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     upd = updates.withColumn("_bucket", bucket)
     current = read_table_if_exists(spark, path)
-    if current is not None:
+    if current is None:
+        merged = upd if unique else keep_latest(upd, keys + ["_bucket"], order)
+    else:
         touched = upd.select("_bucket").distinct()
         # at most ``buckets`` rows, so the broadcast has a fixed bound
         current = current.join(F.broadcast(touched), "_bucket")
-        upd = current.unionByName(upd.select(*current.columns))
-    merged = keep_latest(upd, keys + ["_bucket"], order)
-    # the result replaces files it was computed from: materialise it first
-    merged = merged.checkpoint(eager=True)
+        combined = current.unionByName(upd.select(*current.columns))
+        # the result replaces files it was computed from: materialise it first
+        merged = keep_latest(combined, keys + ["_bucket"], order).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(path))
     return spark.read.parquet(path).drop("_bucket")

@@ -207,7 +207,8 @@ def rating_dedupe_latest(spark: SparkSession, base_dir: str, table_path: str | N
     """Merge the ratings into the current-ratings table: latest rating per (user, movie)."""
     path = table_path or shared_dir(spark, "current_ratings")
     latest = I.rating_dedupe_latest(read_table(spark, base_dir, "ratings"))
-    return merge_latest(spark, path, latest, ["userid", "movieid"], ["timestamp", "rating"])
+    return merge_latest(spark, path, latest, ["userid", "movieid"], ["timestamp", "rating"],
+                        unique=True)
 
 
 LOAD_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),

@@ -24,5 +24,5 @@ def trip_latest_versions(spark: SparkSession, base_dir: str, table_path: str | N
     """Upsert the feed into the current-trips table and return one row per trip."""
     path = table_path or shared_dir(spark, "current_trips")
     latest = T.trip_latest_versions(read_table(spark, base_dir, "trips"))
-    return merge_latest(spark, path, latest, ["trip_id"], ["received_at"]).select(
+    return merge_latest(spark, path, latest, ["trip_id"], ["received_at"], unique=True).select(
         *T.TRIP_COLUMNS, "versions")
