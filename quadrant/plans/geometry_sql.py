@@ -150,3 +150,15 @@ SELECT line_id, line, reason FROM feed_checked WHERE reason IS NOT NULL"""
 ACCEPTED_FEED_CTE = _FEED_PARSE + """, accepted AS (
   SELECT line_id, userid, movieid, rating, timestamp, received_at FROM feed_checked WHERE reason IS NULL
 )"""
+
+HOT_ZONE_DAILY_COUNTS_SQL = f"""WITH {_TRIP_PARSE}, {RECTS_CTE}
+SELECT r.rectangle, CAST(p.pickup_ts AS DATE) AS day, count(*) AS noOfPoints FROM rects r, parsed p
+WHERE p.pickup_ts IS NOT NULL AND p.x IS NOT NULL AND p.y IS NOT NULL
+  AND r.xmin <= p.x AND p.x <= r.xmax AND r.ymin <= p.y AND p.y <= r.ymax
+GROUP BY r.rectangle, CAST(p.pickup_ts AS DATE)"""
+
+RATING_FEED_LATENESS_SQL = f"""WITH {ACCEPTED_FEED_CTE}
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival_day, count(*) AS lines,
+       count(*) FILTER (WHERE (epoch(received_at) - timestamp) / 3600e0 > 24) AS late_lines,
+       max((epoch(received_at) - timestamp) / 3600e0) AS max_delay_hours
+FROM accepted GROUP BY 1"""

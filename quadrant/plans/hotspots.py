@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrant.operators import hotspots as H
-from quadrant.operators.spatial import hot_zones
+from quadrant.operators.spatial import hot_zones, range_counts
 from quadrant.session import shared_dir
 from quadrant.sources.geometry import load_rectangles
 from quadrant.sources.sinks import write_csv
@@ -198,3 +198,21 @@ def hotspot_task_batch(spark: SparkSession, base_dir: str, output_prefix: str |
     tasks = [("hotzoneanalysis", table_path(base_dir, "trips"), table_path(base_dir, "zones")),
              ("hotcellanalysis", table_path(base_dir, "trips"))]
     return run_hotspot_tasks(spark, prefix, tasks)
+
+
+def hot_zone_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """rectangle, day, noOfPoints: pickups per zone rectangle and pickup day.
+
+    Trips count once from their latest version and need a usable pickup time
+    and point.  Identical (point, day) pairs are weighted before the pair-free
+    rectangle counting; zone rows sharing a rectangle text are added up.
+    """
+    parsed = parse_pickups(read_table(spark, base_dir, "trips"))
+    latest = latest_per_trip(parsed, ["received_at", "status", "pickup_ts", "x", "y"])
+    points = (latest.where(F.col("status") == OK)
+              .groupBy("x", "y", F.to_date("pickup_ts").alias("day"))
+              .agg(F.count(F.lit(1)).alias("weight")))
+    rects = load_rectangles(read_table(spark, base_dir, "zones"))
+    counts = range_counts(points, rects, "zone_id", by=("day",))
+    return (counts.where(F.col("count") > 0).join(rects.select("zone_id", "rectangle"), "zone_id")
+            .groupBy("rectangle", "day").agg(F.sum("count").cast("long").alias("noOfPoints")))

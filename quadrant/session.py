@@ -41,13 +41,17 @@ def build_session(master: str = "local[8]", app: str = "quadrant",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it.  Only when it is unset
-    (a local run) a fresh folder is created and registered.
+    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set.
+    When neither is set, a local-mode session gets a fresh folder on this
+    machine; any other session must name a shared folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        # a single-machine session: a private folder on this machine is shared by all tasks
         root = tempfile.mkdtemp(prefix="quadrant-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -22,6 +22,8 @@ CASES = [
     (hotspots.hot_cells_gi_star, hotspots_sql.HOT_CELLS_GI_STAR_SQL),
     (hotspots.hot_cell_analysis, hotspots_sql.HOT_CELL_ANALYSIS_SQL),
     (hotspots.hot_zone_analysis, geometry_sql.HOT_ZONE_ANALYSIS_SQL),
+    (hotspots.hot_zone_daily_counts, geometry_sql.HOT_ZONE_DAILY_COUNTS_SQL),
+    (feeds.rating_feed_lateness, geometry_sql.RATING_FEED_LATENESS_SQL),
     (spatial.load_points, geometry_sql.LOAD_POINTS_SQL),
     (spatial.load_rectangles, geometry_sql.LOAD_RECTANGLES_SQL),
     (spatial.spatial_range_query, geometry_sql.SPATIAL_RANGE_QUERY_SQL),
