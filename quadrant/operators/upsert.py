@@ -54,3 +54,44 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(path))
     return spark.read.parquet(path).drop("_bucket")
+
+
+# ---------------------------------------------------------------------------
+# merge on read: an append-only change log per micro-batch plus periodic compaction
+
+def append_changes(updates: DataFrame, path: str, batch_id: int, keys: list[str], order: list[str]) -> None:
+    """Write the batch's latest row per key under ``<path>/log/batch_id=<id>``.
+
+    A replayed batch replaces its own folder, so the log never holds a batch twice.
+    The cost of a batch follows the batch, not the table.
+    """
+    rows = keep_latest(updates, keys, order).withColumn("batch_id", F.lit(int(batch_id)))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{path}/log"))
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame | None:
+    """The current table: latest row per key over the compacted base and the change log."""
+    parts = [df for df in (read_table_if_exists(spark, f"{path}/base"),
+                           read_table_if_exists(spark, f"{path}/log")) if df is not None]
+    if not parts:
+        return None
+    rows = parts[0].drop("batch_id")
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra.drop("batch_id"))
+    return keep_latest(rows, keys, order)
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame:
+    """Rewrite the latest row per key (base plus log) as the new base table.
+
+    Readers keep merging base and log, so the log may be trimmed afterwards
+    without changing what they see; latest-wins makes the overlap harmless.
+    """
+    current = read_current(spark, path, keys, order)
+    if current is None:
+        raise ValueError(f"no table at {path}")
+    # the new base replaces files it is computed from: materialise it first
+    merged = current.checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(f"{path}/base")
+    return spark.read.parquet(f"{path}/base")

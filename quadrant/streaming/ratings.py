@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quadrant.operators.ordering import with_positions
 from quadrant.operators.partitioning import range_bounds, range_bucket
 from quadrant.operators.ratings import latest_ratings
-from quadrant.operators.upsert import merge_latest, read_table_if_exists
+from quadrant.operators.upsert import append_changes, read_current, read_table_if_exists
 from quadrant.sources.feeds import parse_feed
 from quadrant.sources.tables import SCHEMAS
 from quadrant.streaming.common import read_stream, write_batch_partition
@@ -21,13 +21,17 @@ COLUMNS = ["line_id", "userid", "movieid", "rating", "timestamp"]
 
 def start_rating_upsert(spark: SparkSession, source: str, root: str, available_now: bool = True):
     """Keep ``<root>/current``: per (user, movie) the rating with the greatest timestamp
-    written in the line (ties: the higher rating), whatever the arrival order."""
+    written in the line (ties: the higher rating), whatever the arrival order.
+
+    Merged on read like the trip ingest: each batch appends its latest rating
+    per pair to the change log under its own batch folder.
+    """
     table = os.path.join(root, "current")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid = parse_feed(batch).where(F.col("reason").isNull())
         rows = latest_ratings(valid.select("userid", "movieid", "rating", "timestamp"))
-        merge_latest(batch.sparkSession, table, rows, ["userid", "movieid"], ["timestamp", "rating"])
+        append_changes(rows, table, batch_id, ["userid", "movieid"], ["timestamp", "rating"])
 
     writer = (read_stream(spark, source, FEED).writeStream.foreachBatch(apply)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
@@ -36,7 +40,10 @@ def start_rating_upsert(spark: SparkSession, source: str, root: str, available_n
 
 
 def current_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "current")).select("userid", "movieid", "rating", "timestamp")
+    current = read_current(spark, os.path.join(root, "current"), ["userid", "movieid"], ["timestamp", "rating"])
+    if current is None:
+        return spark.createDataFrame([], "userid long, movieid long, rating double, timestamp long")
+    return current.select("userid", "movieid", "rating", "timestamp")
 
 
 def start_feed_routing(spark: SparkSession, source: str, root: str, n: int = 5,

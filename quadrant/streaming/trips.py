@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quadrant.functions.parsing import all_present, with_number_fields, with_wall_clock_time
 from quadrant.operators.hotspots import cell_index
 from quadrant.operators.spatial import hot_zones
-from quadrant.operators.upsert import merge_latest, read_table_if_exists
+from quadrant.operators.upsert import append_changes, read_current, read_table_if_exists
 from quadrant.sources.geometry import load_rectangles
 from quadrant.sources.tables import SCHEMAS
 from quadrant.sources.trips import OK, parse_pickups
@@ -20,8 +20,13 @@ TRIPS = SCHEMAS["trips"]
 
 
 def start_trip_ingest(spark: SparkSession, source: str, root: str, available_now: bool = True):
-    """Upsert arriving trip rows into ``<root>/current`` keyed by trip_id (latest received wins).
+    """Upsert arriving trip rows into the current-trips table at ``<root>/current``
+    keyed by trip_id (latest received wins).
 
+    The table is merged on read: each micro-batch appends its latest row per
+    trip to the change log (its own batch folder, replaced on replay), and
+    :func:`current_trips` keeps the latest row per trip over base and log;
+    ``quadrant.operators.upsert.compact`` folds the log into the base.
     Unusable rows (bad pickup time or point) also go to ``<root>/quarantine``;
     in the current table such a trip has null pickup_ts, x and y.
     """
@@ -38,7 +43,7 @@ def start_trip_ingest(spark: SparkSession, source: str, root: str, available_now
             F.when(usable, F.col("x")).alias("x"),
             F.when(usable, F.col("y")).alias("y"),
             "fare_amount", "received_at")
-        merge_latest(batch.sparkSession, table, rows, ["trip_id"], ["received_at"])
+        append_changes(rows, table, batch_id, ["trip_id"], ["received_at"])
         parsed.unpersist()
 
     writer = (read_stream(spark, source, TRIPS).writeStream.foreachBatch(apply)
@@ -48,8 +53,11 @@ def start_trip_ingest(spark: SparkSession, source: str, root: str, available_now
 
 
 def current_trips(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "current")).select(
-        "trip_id", "pickup_ts", "x", "y", "fare_amount", "received_at")
+    current = read_current(spark, os.path.join(root, "current"), ["trip_id"], ["received_at"])
+    if current is None:
+        return spark.createDataFrame([], "trip_id long, pickup_ts timestamp_ntz, x double, y double, "
+                                         "fare_amount double, received_at timestamp")
+    return current.select("trip_id", "pickup_ts", "x", "y", "fare_amount", "received_at")
 
 
 def first_arrivals(stream: DataFrame, values: list[str]) -> DataFrame:

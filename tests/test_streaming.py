@@ -122,3 +122,15 @@ def test_rating_upsert_keeps_the_newest_rating(spark, scratch):
     run(RS.start_rating_upsert(spark, os.path.join(feed, "*"), root))
     got = {(r.userid, r.movieid): r.rating for r in RS.current_ratings(spark, root).collect()}
     assert got == {(1, 10): 4.5, (2, 10): 3.0, (4, 12): 0.0, (5, 13): 5.0, (6, 14): 1.5}
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    from quadrant.operators.upsert import compact
+    rows = _feed_rows()
+    feed = os.path.join(scratch, "feed")
+    _write_feed(spark, rows, SCHEMAS["rating_feed"], feed, 3)
+    root = os.path.join(scratch, "upsert")
+    run(RS.start_rating_upsert(spark, os.path.join(feed, "*"), root))
+    before = sorted(tuple(r) for r in RS.current_ratings(spark, root).collect())
+    compact(spark, os.path.join(root, "current"), ["userid", "movieid"], ["timestamp", "rating"])
+    assert sorted(tuple(r) for r in RS.current_ratings(spark, root).collect()) == before
