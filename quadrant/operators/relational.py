@@ -13,10 +13,14 @@ def parallel_sort(df: DataFrame, column: str, drop_nulls: bool = False) -> DataF
 
     Spark range-partitions on sampled bounds and sorts each partition; the
     positions come from partition sizes, never from a single-task window.
+    Order among equal values is free, so a hash of the whole row follows the
+    key in the sort: a column with few distinct values (or one very common
+    value) still spreads over all partitions instead of one task per value.
     """
     if drop_nulls:
         df = df.where(F.col(column).isNotNull())
-    positioned = with_positions(df, [F.col(column).asc_nulls_last()])
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    positioned = with_positions(df, [F.col(column).asc_nulls_last(), spread])
     return positioned.select("position", *df.columns)
 
 
