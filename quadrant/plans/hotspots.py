@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrant.operators import hotspots as H
+from quadrant.operators.ordering import with_positions
 from quadrant.operators.spatial import hot_zones, range_counts
 from quadrant.session import shared_dir
 from quadrant.sources.geometry import load_rectangles
@@ -131,19 +132,13 @@ def run_hot_zone_analysis(spark: SparkSession, trips: DataFrame, zones: DataFram
     points = latest_per_trip(parsed, ["received_at", "x", "y"]).where(
         F.col("x").isNotNull() & F.col("y").isNotNull())
     counts = hot_zones(points, load_rectangles(zones))
-    ordered = counts.orderBy("rectangle")
-    result = ordered.select(
-        F.row_number().over(_rect_window()).cast("int").alias("ord"),
-        "rectangle", "noOfPoints").persist()
+    # positions from a range-partitioned sort, not a single-task window
+    result = (with_positions(counts, [F.col("rectangle")], "ord")
+              .select(F.col("ord").cast("int").alias("ord"), "rectangle", "noOfPoints").persist())
     write_csv(result.orderBy("ord").select("rectangle", "noOfPoints"), output_path, single_file=True)
     return result
 
 
-def _rect_window():
-    from pyspark.sql import Window
-    return Window.orderBy("rectangle")
-
-
 def hot_cell_analysis(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """Whole hot-cell job on the stored trips; writes under the shared folder by default."""
     out = output_path or shared_dir(spark, "hot_cell_analysis")
