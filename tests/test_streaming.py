@@ -7,12 +7,10 @@ unusable lines spread over several arriving files.
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from quadrant.operators import partitioning as P
 from quadrant.sources import feeds
 from quadrant.sources.tables import SCHEMAS
-from quadrant.sources.trips import TRIP_COLUMNS
 from quadrant.streaming import ratings as RS
 from quadrant.streaming import trips as TS
 from quadrant.streaming.common import run
