@@ -46,6 +46,13 @@ def current_ratings(spark: SparkSession, root: str) -> DataFrame:
     return current.select("userid", "movieid", "rating", "timestamp")
 
 
+TEXT_BUCKETS = 256
+
+
+def _text_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("line"), F.lit(TEXT_BUCKETS)).cast("int")
+
+
 def start_feed_routing(spark: SparkSession, source: str, root: str, n: int = 5,
                        available_now: bool = True):
     """Route each accepted feed line to its range bucket and round-robin fragment.
@@ -56,7 +63,9 @@ def start_feed_routing(spark: SparkSession, source: str, root: str, n: int = 5,
     j-th accepted line overall goes to fragment (j - 1) mod n.
 
     State kept under ``root`` beside the checkpoint, all written per batch and
-    replaced on replay: ``texts`` (seen line texts), ``progress`` (accepted
+    replaced on replay: ``texts`` (seen line texts, partitioned by a hash
+    bucket of the text so that a batch's look-up reads only the buckets its
+    own texts fall in), ``progress`` (accepted
     lines before and in each batch, i.e. the next round-robin slot),
     ``routed`` (accepted lines with both fragment numbers), the two layouts
     ``range`` and ``round_robin`` partitioned by fragment, and ``quarantine``.
@@ -70,11 +79,15 @@ def start_feed_routing(spark: SparkSession, source: str, root: str, n: int = 5,
         parsed = parse_feed(batch)
         earlier = read_table_if_exists(spark_, paths["texts"])
         first = (parsed.where(F.col("line").isNotNull()).groupBy("line")
-                 .agg(F.min("line_id").alias("_first")))
-        marked = parsed.join(first, "line", "left")
+                 .agg(F.min("line_id").alias("_first"))
+                 .withColumn("bucket", _text_bucket())).persist()
+        marked = parsed.join(first.drop("bucket"), "line", "left")
         if earlier is not None:
-            seen = earlier.where(F.col("batch_id") < batch_id).select("line").distinct() \
-                .withColumn("_seen", F.lit(True))
+            # at most TEXT_BUCKETS ids: only those partitions of the history are read
+            touched = [r[0] for r in first.select("bucket").distinct().collect()]
+            seen = (earlier.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+                    .join(first.select("bucket", "line"), ["bucket", "line"], "left_semi")
+                    .select("line").distinct().withColumn("_seen", F.lit(True)))
             marked = marked.join(seen, "line", "left")
         else:
             marked = marked.withColumn("_seen", F.lit(None).cast("boolean"))
@@ -82,7 +95,9 @@ def start_feed_routing(spark: SparkSession, source: str, root: str, n: int = 5,
         marked = marked.withColumn(
             "reason", F.when(F.col("reason").isNull() & resent, F.lit("resent")).otherwise(F.col("reason"))
         ).persist()
-        write_batch_partition(first.select("line"), paths["texts"], batch_id)
+        (first.select("bucket", "line", F.lit(int(batch_id)).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(paths["texts"]))
         write_batch_partition(marked.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"),
                               paths["quarantine"], batch_id)
         accepted = marked.where(F.col("reason").isNull()).select(*COLUMNS)
@@ -107,6 +122,7 @@ def start_feed_routing(spark: SparkSession, source: str, root: str, n: int = 5,
             spark_.createDataFrame([(before, count, next_slot)], "before long, accepted long, next_slot int"),
             paths["progress"], batch_id)
         marked.unpersist()
+        first.unpersist()
 
     writer = (read_stream(spark, source, FEED).writeStream.foreachBatch(apply)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
