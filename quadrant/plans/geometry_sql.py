@@ -162,3 +162,16 @@ SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival_day, count(*) AS li
        count(*) FILTER (WHERE (epoch(received_at) - timestamp) / 3600e0 > 24) AS late_lines,
        max((epoch(received_at) - timestamp) / 3600e0) AS max_delay_hours
 FROM accepted GROUP BY 1"""
+
+SPATIAL_QUERY_BATCH_SQL = f"""WITH {POINTS_CTE}, {RECTS_CTE}
+SELECT 0 AS query_index, 'rangequery' AS query_name, count(*) AS match_count FROM usable_points
+WHERE x BETWEEN -93.63173e0 AND -93.359203e0 AND y BETWEEN 33.0183e0 AND 33.219456e0
+UNION ALL
+SELECT 1, 'rangejoinquery', count(*) FROM rects r, usable_points p
+WHERE r.xmin <= p.x AND p.x <= r.xmax AND r.ymin <= p.y AND p.y <= r.ymax
+UNION ALL
+SELECT 2, 'distancequery', count(*) FROM usable_points
+WHERE sqrt((x - -88.331492e0) * (x - -88.331492e0) + (y - 32.324142e0) * (y - 32.324142e0)) <= 1e0
+UNION ALL
+SELECT 3, 'distancejoinquery', count(*) FROM usable_points a, usable_points b
+WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 1e-1"""

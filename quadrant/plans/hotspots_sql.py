@@ -106,3 +106,21 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, x, y, z) AS INTEGER) AS rank
 FROM scored WHERE score IS NOT NULL
 ORDER BY score DESC, x, y, z LIMIT 50
 """
+
+# The same job with the day of the year as time step and z in [1, 366].
+HOT_CELLS_DAY_OF_YEAR_SQL = (
+    "WITH " + _COUNTS_CTE.replace("dayofmonth(ts)", "dayofyear(ts)")
+    .replace("z BETWEEN 1 AND 31", "z BETWEEN 1 AND 366")
+    .replace("least(c.z + 1, 31)", "least(c.z + 1, 366)")
+    .replace("102951", "1215486").replace("102950e0", "1215485e0")
+    + r""",
+scored AS (
+  SELECT x, y, z,
+         CASE WHEN sd <> 0 THEN (s - mean * (w27 - 1))
+              / (sd * sqrt((1215486e0 * (w27 - 1) - (w27 - 1) ^ 2) / 1215485e0)) END AS score
+  FROM sums, stats
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, x, y, z) AS INTEGER) AS rank, x, y, z, score
+FROM scored WHERE score IS NOT NULL
+ORDER BY score DESC, x, y, z LIMIT 50
+""")

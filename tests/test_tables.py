@@ -20,6 +20,8 @@ CASES = [
     (hotspots.neighbourhood_sums, hotspots_sql.NEIGHBOURHOOD_SUMS_SQL),
     (hotspots.getis_ord_scores, hotspots_sql.GETIS_ORD_SCORES_SQL),
     (hotspots.hot_cells_gi_star, hotspots_sql.HOT_CELLS_GI_STAR_SQL),
+    (hotspots.hot_cells_day_of_year, hotspots_sql.HOT_CELLS_DAY_OF_YEAR_SQL),
+    (spatial.spatial_query_batch, geometry_sql.SPATIAL_QUERY_BATCH_SQL),
     (hotspots.hot_cell_analysis, hotspots_sql.HOT_CELL_ANALYSIS_SQL),
     (hotspots.hot_zone_analysis, geometry_sql.HOT_ZONE_ANALYSIS_SQL),
     (hotspots.hot_zone_daily_counts, geometry_sql.HOT_ZONE_DAILY_COUNTS_SQL),
@@ -116,7 +118,14 @@ def test_batches_and_reports_run(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     tasks = hotspots.hotspot_task_batch(spark, folder, os.path.join(scratch, "out")).collect()
     assert [t.task_index for t in tasks] == [0, 1] and tasks[1].rows_written <= 50
-    assert os.path.isdir(os.path.join(scratch, "out0")) and os.path.isdir(os.path.join(scratch, "out1"))
+    # the written files hold exactly the job results, in order
+    zones_csv = spark.read.schema("rectangle string, noOfPoints long").csv(os.path.join(scratch, "out0")).collect()
+    zones = hotspots.hot_zone_analysis(spark, folder).orderBy("ord").collect()
+    assert [(r.rectangle, r.noOfPoints) for r in zones_csv] == [(r.rectangle, r.noOfPoints) for r in zones]
+    cells_csv = spark.read.schema("x int, y int, z int").csv(os.path.join(scratch, "out1")).collect()
+    cells = hotspots.hot_cell_analysis(spark, folder).orderBy("rank").collect()
+    assert [tuple(r) for r in cells_csv] == [(r.x, r.y, r.z) for r in cells]
+    assert tasks[0].rows_written == len(zones) and tasks[1].rows_written == len(cells)
     with pytest.raises(ValueError):
         hotspots.run_hotspot_tasks(spark, os.path.join(scratch, "bad"), [("hotcellanalysis", "a", "b")])
     batch = spatial.spatial_query_batch(spark, folder).collect()
