@@ -10,7 +10,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     """Headerless CSV.  ``single_file`` is meant for small, already ordered results:
     the rows are gathered into one task, which keeps their order in one file."""
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode(mode).option("header", "false").option("sep", sep)
+    # Spark's CSV writer trims values unless told otherwise; text is written as stored
+    writer = (out.write.mode(mode).option("header", "false").option("sep", sep)
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if null_value is not None:
         writer = writer.option("nullValue", null_value).option("emptyValue", "")
     writer.csv(path)
