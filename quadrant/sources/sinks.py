@@ -43,5 +43,9 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
     return spark.table(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
-    return spark.read.schema(schema).option("header", "false").option("sep", sep).csv(path)
+def read_csv(spark: SparkSession, path: str, schema, sep: str = ",", null_value: str | None = None) -> DataFrame:
+    """Read headerless delimited text with an explicit schema (no inference)."""
+    reader = spark.read.schema(schema).option("header", "false").option("sep", sep)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
