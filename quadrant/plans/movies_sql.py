@@ -171,3 +171,37 @@ SELECT 'tags', count(*) FILTER (WHERE userid IN (SELECT userid FROM du) OR movie
 UNION ALL
 SELECT 'hasagenre', count(*) FILTER (WHERE movieid IN (SELECT movieid FROM dm)),
        count(*) FILTER (WHERE movieid NOT IN (SELECT movieid FROM dm)) FROM hasagenre"""
+
+MOVIE_DB_LOAD_SQL = """
+WITH cu AS (SELECT DISTINCT userid FROM users WHERE userid IS NOT NULL AND name IS NOT NULL),
+     cm AS (SELECT DISTINCT movieid FROM movies WHERE movieid IS NOT NULL AND title IS NOT NULL),
+     cg AS (SELECT DISTINCT genreid FROM genres WHERE genreid IS NOT NULL AND name IS NOT NULL),
+     ct AS (SELECT DISTINCT tagid FROM taginfo WHERE tagid IS NOT NULL AND content IS NOT NULL),
+     kept AS (
+       SELECT 'users' AS table_name, (SELECT count(*) FROM cu) AS rows_kept
+       UNION ALL SELECT 'movies', (SELECT count(*) FROM cm)
+       UNION ALL SELECT 'genres', (SELECT count(*) FROM cg)
+       UNION ALL SELECT 'taginfo', (SELECT count(*) FROM ct)
+       UNION ALL SELECT 'ratings', (SELECT count(*) FROM (
+         SELECT DISTINCT userid, movieid FROM ratings
+         WHERE rating IS NOT NULL AND timestamp IS NOT NULL AND rating BETWEEN 0 AND 5
+           AND userid IN (SELECT userid FROM cu) AND movieid IN (SELECT movieid FROM cm)))
+       UNION ALL SELECT 'tags', (SELECT count(*) FROM (
+         SELECT DISTINCT userid, movieid, tagid FROM tags
+         WHERE timestamp IS NOT NULL AND userid IN (SELECT userid FROM cu)
+           AND movieid IN (SELECT movieid FROM cm) AND tagid IN (SELECT tagid FROM ct)))
+       UNION ALL SELECT 'hasagenre', (SELECT count(*) FROM (
+         SELECT DISTINCT movieid, genreid FROM hasagenre
+         WHERE movieid IN (SELECT movieid FROM cm) AND genreid IN (SELECT genreid FROM cg)))
+     ),
+     rows_in AS (
+       SELECT 'users' AS table_name, count(*) AS rows_in FROM users
+       UNION ALL SELECT 'movies', count(*) FROM movies
+       UNION ALL SELECT 'genres', count(*) FROM genres
+       UNION ALL SELECT 'taginfo', count(*) FROM taginfo
+       UNION ALL SELECT 'ratings', count(*) FROM ratings
+       UNION ALL SELECT 'tags', count(*) FROM tags
+       UNION ALL SELECT 'hasagenre', count(*) FROM hasagenre
+     )
+SELECT table_name, rows_in, rows_kept, rows_in - rows_kept AS rows_rejected
+FROM rows_in JOIN kept USING (table_name)"""

@@ -58,6 +58,7 @@ CASES = [
     (movies.orphan_rows, movies_sql.ORPHAN_ROWS_SQL),
     (movies.cascade_delete, movies_sql.CASCADE_DELETE_SQL),
     (movies.rating_dedupe_latest, movies_sql.RATING_DEDUPE_LATEST_SQL),
+    (movies.movie_db_load, movies_sql.MOVIE_DB_LOAD_SQL),
     (fragments.range_partition, fragments_sql.RANGE_PARTITION_SQL),
     (fragments.round_robin_partition, fragments_sql.ROUND_ROBIN_PARTITION_SQL),
     (fragments.range_insert, fragments_sql.RANGE_INSERT_SQL),
