@@ -83,8 +83,19 @@ def trip_quarantine(trips: DataFrame) -> DataFrame:
 
 
 def trip_latest_versions(trips: DataFrame) -> DataFrame:
-    """Every column of each trip's latest row, plus ``versions`` (distinct received_at)."""
-    cols = [c for c in TRIP_COLUMNS if c != "trip_id"]
-    distinct_versions = trips.select("trip_id", "received_at").distinct()
-    counts = distinct_versions.groupBy("trip_id").agg(F.count(F.lit(1)).cast("int").alias("versions"))
-    return latest_per_trip(trips, cols).join(counts, "trip_id")
+    """Every column of each trip's latest row, plus ``versions`` (distinct received_at).
+
+    One shuffle: rows are hash-partitioned by trip_id once, and both the
+    per-version de-duplication and the per-trip pick run on that partitioning.
+    """
+    cols = [c for c in TRIP_COLUMNS if c not in ("trip_id", "received_at")]
+    by_trip = trips.repartition("trip_id")
+    # rows equal in trip_id and received_at are copies: keep one per version
+    versions = (by_trip.groupBy("trip_id", "received_at")
+                .agg(F.any_value(F.struct(*[F.col(c) for c in cols])).alias("_v")))
+    latest = versions.groupBy("trip_id").agg(
+        F.max_by(F.struct("received_at", "_v"), F.col("received_at")).alias("_l"),
+        F.count(F.lit(1)).cast("int").alias("versions"))
+    return latest.select("trip_id", *[F.col(f"_l._v.{c}").alias(c) for c in cols],
+                         F.col("_l.received_at").alias("received_at"), "versions").select(
+        *TRIP_COLUMNS, "versions")
