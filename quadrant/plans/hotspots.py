@@ -160,6 +160,7 @@ TASK_SCHEMA = T.StructType([T.StructField("task_index", T.IntegerType()),
                             T.StructField("output_path", T.StringType()),
                             T.StructField("rows_written", T.LongType())])
 
+# Task names the batch accepts (matched case-insensitively) and their parameter counts.
 _TASK_ARITY = {"hotzoneanalysis": 2, "hotcellanalysis": 1}
 
 
