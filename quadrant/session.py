@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # remove checkpoint files once nothing refers to them any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -24,7 +26,8 @@ def build_session(master: str = "local[8]", app: str = "quadrant",
     """Create (or reuse) a session with the settings the jobs assume.
 
     Timestamps are interpreted in UTC, AQE re-plans joins and partition counts at
-    run time.  A checkpoint folder is set only when the cluster names none.
+    run time, and unreferenced checkpoints are cleaned up.  A checkpoint folder
+    is set only when the cluster names none.
     """
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(DEFAULT_CONF)
