@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quadrant.llm import exact_index, lexicon, line_rules, packed_ids, packing, warc
+from quadrant.llm import (exact_index, languages, lexicon, line_rules, near_duplicates, packed_ids, packing,
+                          quality_model, warc)
 from quadrant.llm.encoding import tokenizer_file
 from quadrant.session import shared_dir
 
@@ -17,6 +19,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from the CRC-32 of its id as text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
 def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents in the bit-packed store, checked by reading them back."""
     path = shared_dir(spark, "token-ids")
@@ -50,3 +57,24 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_dir(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages"), path)
     return warc.captures(spark, path).drop("capture")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents grouped by links of at least 80 % similarity over four-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=4)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learned from four of five folds."""
+    docs = _table(spark, folder, "documents")
+    model = languages.train(docs.where(_fold(5) != 0))
+    return languages.identify(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of all documents, learned from two of three folds of the labels."""
+    labels = _table(spark, folder, "labels").where(_fold(3) != 1)
+    docs = _table(spark, folder, "documents")
+    return quality_model.score(docs, quality_model.train(docs, labels)).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
