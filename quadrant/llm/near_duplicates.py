@@ -170,13 +170,32 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     Two documents are linked when their sets of ``words``-word shingles share at least
     ``percent`` percent of their union.  A document of a component with the smallest key is kept.
     """
+    found = _grouped(docs, key, text, words, percent)
+    return found.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.col("first.key").alias("component_id"),
+                        F.col("key").eqNullSafe(F.col("first.key")).alias("kept"))
+
+
+def keep_one(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without all but one of each component, with all their columns.
+
+    Rows equal in key and text count as one document.
+    """
+    found = _grouped(docs, key, text, words, percent)
+    gone = stored(found.where("carrier != first.carrier").select("carrier").distinct(), "near-copies")
+    gone = F.broadcast(gone) if gone.count() <= BROADCAST_NODES else gone
+    return (docs.withColumn("_carrier", F.xxhash64(key, text))
+            .join(gone.withColumnRenamed("carrier", "_carrier"), "_carrier", "left_anti").select(docs.columns))
+
+
+def _grouped(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """key, carrier, n and ``first`` (smallest key of the component and a carrier of it) of each document."""
     # the row whose text stands for a node is found again by a hash of key and text
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("carrier"))
     every = stored(rows.mapInArrow(_sketcher(words), "key long, carrier long, n long, node long, bands array<long>, odd array<long>"),
                    "sketches")
     full = every.where("node IS NOT NULL")
     same = F.struct("carrier", "n", "odd", "bands")
-    nodes = stored(full.groupBy("node").agg(F.min("key").alias("key"), F.min(same).alias("row")).select("node", "key", "row.*"), "nodes")
+    nodes = stored(full.groupBy("node").agg(F.min(_first()).alias("first"), F.min(same).alias("row")).select("node", "first", "row.*"), "nodes")
     linker = _Linker(docs, nodes, key, text, words, percent)
     in_band = nodes.select("node", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
@@ -194,13 +213,16 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     members = _unsettled(members, labels)
     if not members.isEmpty():
         labels = _joined(labels, linker.links(_open_pairs(members, nodes, percent)))
-    components = nodes.select("node", "key").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    least = components.groupBy("label").agg(F.min("key").alias("component_id"))
-    found = stored(components.join(least, "label").select("node", "component_id"), "components")
-    return (every.select("key", "n", "node").join(found, "node", "left")
-            .withColumn("component_id", F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")))
-            .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id",
-                    F.col("key").eqNullSafe(F.col("component_id")).alias("kept")))
+    components = nodes.select("node", "first").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    least = components.groupBy("label").agg(F.min("first").alias("first"))
+    found = stored(components.drop("first").join(least, "label").select("node", "first"), "components")
+    return (every.join(found, "node", "left")
+            .select("key", "carrier", "n", F.coalesce("first", _first()).alias("first")))
+
+
+def _first() -> Column:
+    """Orders documents by key, nameless ones last."""
+    return F.struct(F.col("key").isNull().alias("nameless"), F.col("key").alias("key"), F.col("carrier").alias("carrier"))
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:

@@ -161,3 +161,16 @@ def score(docs: DataFrame, model: Model, *, key: str = "doc_id", text: str = "te
 
     return (docs.select(F.col(key).cast("long").alias("key"), F.col(text))
             .mapInArrow(run, "key long, score double").withColumnRenamed("key", key))
+
+
+def keep_good(docs: DataFrame, model: Model, *, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or "" for t in batch.column(text).to_pylist()]
+            good = [shared.value.score(own) >= least for a, b in text_batches(texts) for own in features_of(texts[a:b])]
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

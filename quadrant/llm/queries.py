@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.llm import (exact_index, languages, lexicon, line_rules, near_duplicates, packed_ids, packing,
-                          quality_model, warc)
+                          quality_model, repeats, warc)
 from quadrant.llm.encoding import tokenizer_file
 from quadrant.session import shared_dir
 
@@ -72,9 +72,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
+def trained_quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality_model.Model:
+    """The model learned from the labels outside the held-out fold."""
+    return quality_model.train(docs, _table(spark, folder, "labels").where(_fold(3) != 1))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of all documents, learned from two of three folds of the labels."""
-    labels = _table(spark, folder, "labels").where(_fold(3) != 1)
     docs = _table(spark, folder, "documents")
-    return quality_model.score(docs, quality_model.train(docs, labels)).select(
+    return quality_model.score(docs, trained_quality_model(spark, docs, folder)).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What all documents lose to passages of 200 bytes or more that also occur elsewhere."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept_text")
