@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-MIN_WORDS, MAX_REPEATED_PERCENT, MAX_LOST = 10, 20, 0.5
+MIN_WORDS, MAX_REPEATED_PERCENT, MAX_LOST = 10, 20, 0.8
 BOILERPLATE = (r"(?i)^\W*(all rights reserved|copyright\b|\(c\) \d{4}|released under|licensed under|this work is licensed"
                r"|.*\b(cookie policy|privacy policy|terms of (use|service)|enable javascript|subscribe to our|sign up for)\b)")
 
@@ -31,18 +31,18 @@ def count_of(text: Column, marks: str) -> Column:
     return F.char_length(text) - F.char_length(F.translate(text, marks, ""))
 
 
-def repeated_words(words: Column) -> Column:
+def joined(left: str, right: str, shift: int) -> Column:
+    """Hashes of each item of ``left`` with the item ``shift`` places further on in ``right``."""
+    return F.zip_with(left, F.slice(right, F.lit(shift + 1), F.greatest(F.lit(0), F.size(right) - shift)),
+                      lambda a, b: F.xxhash64(a, b))
+
+
+def repeated_words(windows: Column) -> Column:
     """Words inside five-word windows that occur at least twice.
 
     Equal windows meet in sorted order; the places of those with a twin then
     cover five words each, less where the next one starts earlier.
     """
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - 4),
-                          lambda i: F.xxhash64(*[F.element_at(words, i + k) for k in range(5)]))
-    return F.when(F.size(words) < 6, F.lit(0)).otherwise(_covered(windows))
-
-
-def _covered(windows: Column) -> Column:
     distinct = F.size(F.array_distinct(windows)) == F.size(windows)
 
     def places(w: Column) -> Column:
@@ -63,12 +63,11 @@ def _covered(windows: Column) -> Column:
     return F.when(distinct, F.lit(0)).otherwise(covered)
 
 
-def line_fails(line: Column) -> Column:
+def line_fails(line: Column, n_words: Column) -> Column:
     """True for navigation, boilerplate and badly marked lines; lines without a word pass."""
-    n_words = F.size(words_of(line))
     navigation = count_of(line, "|›»•") >= F.greatest(F.lit(3), n_words / 5)
     symbols = count_of(line, SYMBOLS + "{}[]~^=_\\") * 4 > n_words * 2
-    shouted = (count_of(line, "!") * 3 > n_words) & (n_words >= 3) | \
+    shouted = (n_words >= 3) & (count_of(line, "!") * 3 > n_words) | \
         (F.char_length(line) >= 30) & (F.upper(line) == line) & (F.lower(line) != line)
     unclosed = (n_words >= 30) & ~F.rtrim(line).rlike(r"""[.!?…:;]["'”’»)]*$""")
     return (n_words > 0) & (navigation | symbols | shouted | unclosed | line.rlike(BOILERPLATE))
@@ -77,15 +76,22 @@ def line_fails(line: Column) -> Column:
 def clean(docs: DataFrame, *, key: str = "doc_id", text: str = "text", max_lost: float = MAX_LOST) -> DataFrame:
     """A row per document: its counts, cleaned_text, lost (share of characters removed), base_failed and kept."""
     source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    split = source.select("key", "text", words_of(F.col("text")).alias("words"), F.split("text", "\n").alias("lines"))
-    full = F.filter("lines", lambda x: F.char_length(F.translate(x, " \t\x0b\x0c\r", "")) > 0)
+    # the words of a text are those of its lines, so each line is split once
+    lines = source.select("key", "text", F.transform(
+        F.split("text", "\n"), lambda x: F.struct(x.alias("line"), words_of(x).alias("words"))).alias("lines"))
+    split = lines.select("key", "text", "lines", F.flatten("lines.words").alias("words"),
+                         F.filter("lines", lambda x: F.size(x["words"]) > 0)["line"].alias("full"))
+    # a hash of each five-word window, from those of one, two and four words
+    split = (split.withColumn("one", F.transform("words", lambda w: F.xxhash64(w))).withColumn("two", joined("one", "one", 1))
+             .withColumn("four", joined("two", "two", 2)).withColumn("five", joined("four", "one", 4))
+             .withColumn("windows", F.slice("five", F.lit(1), F.greatest(F.lit(0), F.size("words") - 4))))
     counted = split.select(
         "key", "text", F.size("words").cast("long").alias("n_words"),
-        F.char_length(F.translate("text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         count_of(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size(full) - F.size(F.array_distinct(full))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.array_join(F.filter("lines", lambda x: ~line_fails(x)), "\n").alias("cleaned_text"))
+        (F.size("full") - F.size(F.array_distinct("full"))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
+        F.array_join(F.filter("lines", lambda x: ~line_fails(x["line"], F.size(x["words"])))["line"], "\n").alias("cleaned_text"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     lost = 1 - F.char_length("cleaned_text") / F.greatest(F.char_length("text"), F.lit(1))
     judged = counted.withColumns({"lost": lost, "base_failed": failed})
