@@ -25,7 +25,7 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     """
     edges = stored(links.select("a", "b").where("a != b").distinct(), "links")
     while not edges.isEmpty():
-        both = edges.union(edges.select("b", "a"))
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("to")).where("`to` < a")
         further = least.select(F.col("a").alias("to"), F.col("to").alias("further"))
         moves = stored(least.join(further, "to", "left").select("a", F.coalesce("further", "to").alias("to")), "moves")
@@ -34,5 +34,5 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = (edges.join(moves.select(F.col("a").alias(end), "to"), end, "left")
                      .withColumn(end, F.coalesce("to", end)).drop("to"))
-        edges = stored(edges.where("a != b").distinct(), "links")
+        edges = stored(edges.select("a", "b").where("a != b").distinct(), "links")
     return labels
