@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quadrant.llm import exact_index, near_duplicates, packing, quality_model, repeats
 from quadrant.llm.components import stored
-from quadrant.llm.encoding import tokenizer_file
+from quadrant.llm.encoding import tokenizer_file, use_small_arrow_batches
 from quadrant.llm.queries import WORD_BPE, trained_quality_model
 
 
@@ -55,6 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents table of ``folder``."""
+    use_small_arrow_batches(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))

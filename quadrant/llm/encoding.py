@@ -8,13 +8,17 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from quadrant.llm.hashing import HashIndex, hash_slices
 from quadrant.llm.merges import merges_of
 from quadrant.llm.words import SPACE, classes, code_points, piece_starts
 
 MAX_WORDS = 1_000_000  # words kept between batches; beyond that the table starts anew
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
+ARROW_ROWS = 1000
 
 
 def text_batches(texts: Sequence[str], size: int = BATCH_CHARS) -> Iterator[tuple[int, int]]:
@@ -29,6 +33,24 @@ def text_batches(texts: Sequence[str], size: int = BATCH_CHARS) -> Iterator[tupl
         yield start, len(texts)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_CHARS`` bytes of text, so that a worker's memory stays bounded."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = int(ends[start - 1]) if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_CHARS, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Rows with whole texts are large: hand fewer of them to Python at a time than Spark does by default."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, str(min(ARROW_ROWS, int(spark.conf.get(name)))))
+
+
 class WordEncoder:
     """Encodes documents word by word.
 

@@ -22,7 +22,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.llm.encoding import text_batches
+from quadrant.llm.encoding import small_batches, text_batches
 from quadrant.llm.words import LETTER, classes, code_points
 
 BITS = 17
@@ -68,7 +68,7 @@ def _words(texts: list[str]) -> tuple[np.ndarray, ...]:
 
 def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         table = pa.Table.from_batches([batch])
         for language in table["lang"].unique().to_pylist():
             texts = table.filter(pa.compute.equal(table["lang"], language))["text"].to_pylist()
@@ -178,7 +178,7 @@ def identify(docs: DataFrame, model: Model, *, key: str = "doc_id", text: str =
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for a, b in text_batches(texts):
                 names, scores, spans = label(texts[a:b], shared.value)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.llm.encoding import WordEncoder, text_batches
+from quadrant.llm.encoding import WordEncoder, small_batches, text_batches
 from quadrant.llm.hashing import hash_slices
 from quadrant.llm.merges import byte_characters, merges_of
 from quadrant.llm.words import code_points, piece_starts
@@ -210,7 +210,7 @@ def encode(docs: DataFrame, vocabulary: str, *, key: str = "doc_id", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _codec(data.value, vocabulary)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             keys, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
             for a, b in text_batches(texts):
                 ids, sizes = encoder.encode(texts[a:b])

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrant.llm.components import merge_components, stored
-from quadrant.llm.encoding import text_batches
+from quadrant.llm.encoding import small_batches, text_batches
 from quadrant.llm.hashing import hash_slices, mix
 
 BANDS, ROWS, BITS = 24, 4, 256
@@ -95,7 +95,7 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 def _sketcher(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for a, b in text_batches(texts):
                 flat, sizes = shingle_sets(texts[a:b], words)
@@ -113,7 +113,7 @@ def _sketcher(words: int):
 
 def _set_maker(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             texts = [t or "" for t in batch.column(0).to_pylist()]
             for a, b in text_batches(texts):
                 flat, sizes = shingle_sets(texts[a:b], words)

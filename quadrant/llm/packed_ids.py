@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrant.llm.encoding import library_encoder, load_tokenizer
+from quadrant.llm.encoding import library_encoder, load_tokenizer, small_batches
 
 BLOCK_IDS = 1 << 18
 BLOCK_SCHEMA = ("part int, block int, width int, first long, keys array<long>, sizes array<long>, ids binary")
@@ -65,7 +65,7 @@ def _packer(path: str, end_id: int | None, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = library_encoder(path), TaskContext.get().partitionId()
         first = block = 0
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
             ids, sizes = encoder.encode(texts)
             if end_id is not None:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.llm.encoding import library_encoder
+from quadrant.llm.encoding import library_encoder, small_batches
 from quadrant.session import shared_dir
 
 SIZE = 2048
@@ -58,7 +58,7 @@ def best_fit(lengths: np.ndarray, size: int = SIZE) -> list[list[int]]:
 def _piece_rows(tokenizer: str, end_id: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             ids, sizes = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
             data, ends = ids.tobytes(), np.cumsum(sizes)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.llm.encoding import text_batches
+from quadrant.llm.encoding import small_batches, text_batches
 
 BITS = 18
 PLACES = (1 << BITS) + 32  # trigrams, then shares of repeated twelve-byte strings
@@ -65,7 +65,7 @@ def features_of(texts: list[str]) -> Iterator[np.ndarray]:
 
 def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, PLACES), np.int64)
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         texts, labels = [t or "" for t in batch.column(0).to_pylist()], batch.column(1).to_pylist()
         for a, b in text_batches(texts):
             for label, own in zip(labels[a:b], features_of(texts[a:b])):
@@ -77,7 +77,7 @@ def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         rows = [own.astype("<u4").tobytes() for own in features_of([t or "" for t in batch.column(0).to_pylist()])]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["features", "label"])
 
@@ -154,7 +154,7 @@ def score(docs: DataFrame, model: Model, *, key: str = "doc_id", text: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             scores = [shared.value.score(own) for a, b in text_batches(texts) for own in features_of(texts[a:b])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["key", "score"])
@@ -168,7 +168,7 @@ def keep_good(docs: DataFrame, model: Model, *, text: str = "text", least: float
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text):
             texts = [t or "" for t in batch.column(text).to_pylist()]
             good = [shared.value.score(own) >= least for a, b in text_batches(texts) for own in features_of(texts[a:b])]
             yield batch.filter(pa.array(good, pa.bool_()))

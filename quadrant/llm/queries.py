@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from quadrant.llm import (exact_index, languages, lexicon, line_rules, near_duplicates, packed_ids, packing,
                           quality_model, repeats, warc)
-from quadrant.llm.encoding import tokenizer_file
+from quadrant.llm.encoding import tokenizer_file, use_small_arrow_batches
 from quadrant.session import shared_dir
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    use_small_arrow_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

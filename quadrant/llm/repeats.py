@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.llm.components import stored
-from quadrant.llm.encoding import text_batches
+from quadrant.llm.encoding import small_batches, text_batches
 from quadrant.llm.hashing import mix
 from quadrant.llm.suffixes import suffix_order
 
@@ -93,7 +93,7 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 
 def _finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         texts = [(t or "").encode("utf-8", "replace") for t in batch.column(1).to_pylist()]
         for a, b in text_batches(texts):
             text, anchor, whole, low, high, place = segments(texts[a:b])
@@ -104,7 +104,7 @@ def _finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cutter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted segments of each text."""
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             raw = text.encode("utf-8", "replace")
             lows = [w["at"] >> 16 for w in wanted]
@@ -193,7 +193,7 @@ _RUNS = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
 
 
 def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         rows = []
         for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             raw, kept, end, spans, removed = (text or "").encode("utf-8", "replace"), [], 0, 0, 0
@@ -259,10 +259,10 @@ def cut_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text") ->
     schema = docs.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text):
             table = pa.Table.from_batches([batch])
             rows = pa.record_batch([pa.nulls(batch.num_rows), batch.column(text), batch.column("_runs")], names=["key", text, "runs"])
-            (cut,) = _remover([rows])
+            cut = pa.Table.from_batches(_remover([rows])).combine_chunks().to_batches()[0]
             changed = pa.compute.is_valid(batch.column("_runs"))
             new = pa.compute.if_else(changed, cut.column("kept_text"), batch.column(text))
             at = table.schema.get_field_index(text)
