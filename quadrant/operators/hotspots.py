@@ -41,9 +41,13 @@ YEAR_CUBE = Cube(z_hi=366)
 
 
 def cell_index(coord: Column | str, step: float = 0.01) -> Column:
-    """floor(coord / step) on doubles: 40.55 lands in 4054 and negatives round down."""
+    """floor(coord / step) on doubles: 40.55 lands in 4054 and negatives round down.
+
+    Null for coordinates too far off to have an index.
+    """
     coord = F.col(coord) if isinstance(coord, str) else coord
-    return F.floor(coord / F.lit(float(step))).cast("int")
+    cell = coord / F.lit(float(step))
+    return F.when(cell.between(-2.0**31, 2.0**31 - 1), F.floor(cell).cast("int"))
 
 
 def time_index(ts: Column | str, time_step: str = DAY_OF_MONTH) -> Column:
@@ -55,12 +59,15 @@ def time_index(ts: Column | str, time_step: str = DAY_OF_MONTH) -> Column:
 
 def assign_cells(pickups: DataFrame, step: float = 0.01,
                  time_step: str = DAY_OF_MONTH) -> DataFrame:
-    """trip_id, x, y, z for parsed pickups (trip_id, pickup_ts, x, y); no clipping."""
+    """trip_id, x, y, z for parsed pickups (trip_id, pickup_ts, x, y); no clipping.
+
+    Pickups too far off to have a cell are left out.
+    """
     return pickups.select(
         "trip_id",
         cell_index("x", step).alias("x"),
         cell_index("y", step).alias("y"),
-        time_index("pickup_ts", time_step).alias("z"))
+        time_index("pickup_ts", time_step).alias("z")).where("x IS NOT NULL AND y IS NOT NULL")
 
 
 def cell_counts(cells: DataFrame, cube: Cube = Cube()) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PRIMARY_KEYS = {
@@ -166,14 +166,11 @@ def enforce_constraints(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFra
     for name, df in clean.items():
         keys = PRIMARY_KEYS[name]
         values = [c for c in df.columns if c not in keys]
-        if not values:
-            final[name] = df.distinct()
-        else:
-            order = ["timestamp", "rating"] if name == "ratings" else (
-                ["timestamp"] if "timestamp" in values else [])
-            rest = [c for c in values if c not in order]
-            best = F.max(F.struct(*[F.col(c) for c in order + rest]))
-            final[name] = (df.groupBy(*keys).agg(best.alias("_b"))
-                           .select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values])
-                           .select(*df.columns))
+        order = [c for c in ("timestamp", "rating") if c in values]
+        order += [c for c in values if c not in order]
+        # equal rows are interchangeable, so any of them may stay
+        best_first = [F.col(c).desc() for c in order] or [F.lit(0)]
+        ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first)))
+        final[name] = ranked.where("_rank = 1").select(*df.columns)
+        rejected[name].append(ranked.where("_rank > 1").select(*df.columns).withColumn("reason", F.lit("duplicate_key")))
     return final, {k: _union(v) for k, v in rejected.items()}

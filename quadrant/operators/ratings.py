@@ -31,9 +31,9 @@ def counted_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) ->
     The existence checks are semi-joins; AQE turns them into broadcast joins
     when the measured key side is small and splits skewed partitions otherwise.
     """
-    latest = latest_ratings(valid_ratings(ratings))
-    return (latest.join(users.select("userid"), "userid", "left_semi")
-            .join(movies.select("movieid"), "movieid", "left_semi")
+    # movies first: a later aggregation per movie then combines before its shuffle
+    known = valid_ratings(ratings).join(movies.select("movieid"), "movieid", "left_semi")
+    return (latest_ratings(known).join(users.select("userid"), "userid", "left_semi")
             .select("userid", "movieid", "rating", "timestamp"))
 
 

@@ -39,14 +39,16 @@ def trip_cells(trips: DataFrame, cube: H.Cube | None = None,
         H.time_index("pickup_ts", time_step).alias("z"))
     latest = latest_per_trip(cells, ["received_at", "status", "x", "y", "z"])
     if cube is not None:
-        outside = (F.col("status") == OK) & ~cube.contains(F.col("x"), F.col("y"), F.col("z"))
+        outside = (F.col("status") == OK) & ~F.coalesce(
+            cube.contains(F.col("x"), F.col("y"), F.col("z")), F.lit(False))
         latest = latest.withColumn("status", F.when(outside, F.lit(OUTSIDE))
                                    .otherwise(F.col("status")))
     return latest
 
 
 def _usable_cells(trips: DataFrame, time_step: str = H.DAY_OF_MONTH) -> DataFrame:
-    return trip_cells(trips, None, time_step).where(F.col("status") == OK).select("trip_id", "x", "y", "z")
+    cells = trip_cells(trips, None, time_step).where(F.col("status") == OK)
+    return cells.select("trip_id", "x", "y", "z").where("x IS NOT NULL AND y IS NOT NULL")
 
 
 def _counts(spark: SparkSession, base_dir: str, cube: H.Cube = H.Cube(),

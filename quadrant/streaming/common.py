@@ -7,8 +7,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+FILES_PER_TRIGGER = 1000  # bounds a micro-batch while a backlog of files is read
+
+
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Parquet files arriving under ``source`` (a folder or glob), oldest first."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)

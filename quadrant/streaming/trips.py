@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.functions.parsing import all_present, with_number_fields, with_wall_clock_time
@@ -66,7 +66,7 @@ def first_arrivals(stream: DataFrame, values: list[str]) -> DataFrame:
     A streaming aggregation keyed by trip_id keeps, in Spark's state store,
     ``min_by(value, received_at)`` for each value column.  ``current_timestamp``
     is fixed per micro-batch (and reused when a batch is replayed), so
-    ``first_batch`` is the batch time of the first-received row and
+    ``first_batch`` is the time of the first batch that held the trip and
     ``batch_time`` the time of the latest batch touching the trip.  A trip is
     new in a batch exactly when the two are equal.
     """
@@ -75,7 +75,7 @@ def first_arrivals(stream: DataFrame, values: list[str]) -> DataFrame:
         F.min("received_at").alias("received_at"),
         F.max("received_at").alias("last_received"),
         *[F.min_by(c, "received_at").alias(c) for c in values],
-        F.min_by("_at", "received_at").alias("first_batch"),
+        F.min("_at").alias("first_batch"),
         F.max("_at").alias("batch_time"))
 
 
@@ -83,6 +83,11 @@ def new_in_batch(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("first_batch") == F.col("batch_time"))
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def start_daily_cell_counts(spark: SparkSession, source: str, root: str,
                             allowance_hours: int = 48, step: float = 0.01,
                             available_now: bool = True):
@@ -108,7 +113,7 @@ def start_daily_cell_counts(spark: SparkSession, source: str, root: str,
                    & (F.col("received_at") <= F.col("pickup") + allowance))
         counted = new_in_batch(batch).where(on_time).select(
             cell_index("lon", step).alias("x"), cell_index("lat", step).alias("y"),
-            F.to_date("pickup").alias("day"))
+            utc_day(F.col("pickup")).alias("day")).where("x IS NOT NULL AND y IS NOT NULL")
         part = counted.groupBy("x", "y", "day").agg(F.count(F.lit(1)).alias("n"))
         write_batch_partition(part, partials, batch_id)
         horizon = batch.agg(F.max("last_received")).first()[0]
@@ -116,7 +121,7 @@ def start_daily_cell_counts(spark: SparkSession, source: str, root: str,
         if horizon is None:
             return
         totals = spark_.read.parquet(partials).groupBy("day", "x", "y").agg(F.sum("n").alias("n"))
-        done = totals.where(F.col("day") <= F.to_date(F.lit(horizon) - allowance - F.expr("INTERVAL 1 DAY")))
+        done = totals.where(F.col("day") <= utc_day(F.lit(horizon) - allowance - F.expr("INTERVAL 1 DAY")))
         (done.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(closed))
 

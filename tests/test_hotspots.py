@@ -78,3 +78,10 @@ def test_top_cells_breaks_ties_by_position(spark):
                                     (0, 0, 0, None)], "x int, y int, z int, score double")
     got = [(r.rank, r.x, r.y, r.z) for r in H.top_cells(scores, 3).orderBy("rank").collect()]
     assert got == [(1, 1, 1, 2), (2, 1, 2, 1), (3, 2, 1, 1)]
+
+
+def test_far_off_trip_has_no_cell(spark):
+    trips = spark.sql("SELECT 1L AS trip_id, TIMESTAMP'2024-01-05 10:00:00' AS pickup_ts, -73.995D AS x, 40.755D AS y "
+                      "UNION ALL SELECT 2L, TIMESTAMP'2024-01-05 10:00:00', 99999999999D, 1e300D")
+    rows = H.assign_cells(trips).collect()
+    assert [(r.trip_id, r.x, r.y, r.z) for r in rows] == [(1, -7400, 4075, 5)]

@@ -41,6 +41,7 @@ def test_cascade_and_constraint_load(spark):
     clean, rejected = I.enforce_constraints(t)
     assert sorted((r.userid, r.movieid) for r in clean["ratings"].collect()) == [(1, 1)]
     reasons = sorted(r.reason for r in rejected["ratings"].collect())
-    assert reasons == ["null", "orphan", "orphan", "out_of_range"]
+    assert reasons == ["duplicate_key", "null", "orphan", "orphan", "out_of_range"]
+    assert all(t[name].count() == clean[name].count() + rejected[name].count() for name in clean)
     assert clean["hasagenre"].count() == 1
     assert clean["movies"].count() == 2

@@ -109,3 +109,15 @@ def test_range_counts_equal_brute_force(spark):
         got = {r.zone_id: r["count"] for r in S.range_counts(S.weighted_points(pdf), rdf, "zone_id", size).collect()
                if r["count"]}
         assert got == want, size
+
+
+def test_one_huge_rectangle_and_points_exactly_at_the_distance(spark):
+    points = spark.createDataFrame([(1, 0.5, 0.5, None), (2, 0.5, 0.5, "a"), (3, 9.0, 9.0, "a"), (4, -0.43, 0.0, "b")],
+                                   "place_id long, x double, y double, category string")
+    rects = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 1.0), (2, -1e12, -1e12, 1e12, 1e12), (3, 0.4, 0.4, 0.6, 0.6)],
+                                  "zone_id long, xmin double, ymin double, xmax double, ymax double")
+    pairs = {(r.zone_id, r.place_id) for r in S.range_join(points, rects).collect()}
+    assert pairs == {(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (2, 4), (3, 1), (3, 2)}
+    counts = {(r.zone_id, r.category): r.places for r in S.zone_place_counts(points, rects).collect()}
+    assert counts == {(1, None): 1, (1, "a"): 1, (2, None): 1, (2, "a"): 2, (2, "b"): 1, (3, None): 1, (3, "a"): 1}
+    assert [r.place_id for r in S.distance_query(points, -0.93, 0.0, 0.5).collect()] == [4]
