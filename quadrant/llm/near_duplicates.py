@@ -238,8 +238,13 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _open_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a band in different components that sizes and sketches leave possible."""
-    rows = members.join(nodes.select("node", "n", "odd"), "node")
-    a, b = (rows.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "n", "odd")]) for x in "ab")
-    return (a.join(b, "band").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & _may_link(percent))
+    """All pairs of a band in different components that sizes and sketches leave possible.
+
+    A pair that shares several bands is made in the least of them only.
+    """
+    rows = members.join(nodes.select("node", "n", "odd", "bands"), "node")
+    a, b = (rows.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "n", "odd", "bands")]) for x in "ab")
+    least = F.col("band") == F.array_min(F.array_intersect("bands_a", "bands_b"))
+    return (a.join(b, "band")
+            .where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & _may_link(percent) & least)
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
