@@ -6,6 +6,9 @@ threshold share a band except about three times in a million.  The samples are a
 folded into an odd sketch: each toggles one of 256 bits.  The bits in which two
 sketches differ tell how many samples differ, most precisely where sets are nearly
 equal, which spares clearly different nodes the exact comparison of their full sets.
+A second bitmap folds in the whole set.  It differs in at most as many bits as two sets
+differ in shingles, so it rules out most pairs of short texts just under the threshold,
+and never a link.
 
 Large groups are not expanded into pairs.  The nodes of a bucket are first compared
 with one pivot each; what a link joins needs no further comparison.  Only nodes of
@@ -31,6 +34,7 @@ from quadrant.llm.encoding import small_batches, text_batches
 from quadrant.llm.hashing import hash_slices, mix
 
 BANDS, ROWS, BITS = 24, 4, 256
+SET_BITS = 1024
 SAMPLES = BANDS * ROWS
 MARGIN = 0.3  # about five standard deviations of a sketch's estimate at a similarity of 0.8
 STAR_ROUNDS = 2
@@ -75,17 +79,24 @@ def _nodes(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(flat ^ np.uint64(0x5BD1E995)), np.cumsum(sizes) - sizes) + sizes.astype(np.uint64))
 
 
-def _sketches(flat: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(band keys, odd sketches as four 64-bit numbers) of non-empty sets."""
+def _parities(owner: np.ndarray, hashes: np.ndarray, n: int, width: int) -> np.ndarray:
+    """For each of ``n`` owners a bitmap, as 64-bit numbers, in which each of its hashes toggles a bit."""
+    places = owner * width + (hashes >> np.uint64(65 - width.bit_length())).astype(np.int64)
+    odd = np.bincount(places, minlength=n * width) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<u8").reshape(-1, width // 64)
+
+
+def _sketches(flat: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(band keys, odd sketches of the samples, odd sketches of all shingles) of non-empty sets."""
     starts = np.cumsum(sizes) - sizes
     samples = np.stack([np.minimum.reduceat(flat * m, starts) for m in _MULTIPLIERS], axis=1)
     samples = mix(samples ^ np.arange(SAMPLES, dtype=np.uint64))
     weights = mix(np.arange(ROWS)) | np.uint64(1)
     bands = (samples.reshape(-1, BANDS, ROWS) * weights).sum(axis=2)
     bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-    bits = np.arange(len(sizes))[:, None] * BITS + (samples >> np.uint64(56)).astype(np.int64)
-    odd = np.bincount(bits.ravel(), minlength=len(sizes) * BITS) & 1
-    return bands, np.packbits(odd.astype(np.uint8)).view("<u8").reshape(-1, BITS // 64)
+    owner = np.arange(len(sizes))
+    return (bands, _parities(np.repeat(owner, SAMPLES), samples.ravel(), len(sizes), BITS),
+            _parities(np.repeat(owner, sizes), flat, len(sizes), SET_BITS))
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -101,13 +112,13 @@ def _sketcher(words: int):
                 flat, sizes = shingle_sets(texts[a:b], words)
                 full = np.flatnonzero(sizes)
                 node, bands = np.zeros(b - a, np.int64), np.zeros((b - a, BANDS), np.uint64)
-                odd = np.zeros((b - a, BITS // 64), np.uint64)
+                odd, whole = np.zeros((b - a, BITS // 64), np.uint64), np.zeros((b - a, SET_BITS // 64), np.uint64)
                 if len(full):
                     node[full] = _nodes(flat, sizes[full]).view(np.int64)
-                    bands[full], odd[full] = _sketches(flat, sizes[full])
+                    bands[full], odd[full], whole[full] = _sketches(flat, sizes[full])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], batch.column(2)[a:b], pa.array(sizes), pa.array(node, mask=sizes == 0),
-                     _lists(bands), _lists(odd)], names=["key", "carrier", "n", "node", "bands", "odd"])
+                     _lists(bands), _lists(odd), _lists(whole)], names=["key", "carrier", "n", "node", "bands", "odd", "whole"])
     return run
 
 
@@ -131,8 +142,12 @@ def _may_link(percent: int) -> Column:
     """Whether sizes and odd sketches of a pair allow a similarity of the threshold."""
     least = percent / 100 - MARGIN
     differing = BITS / 2 * (1 - math.exp(-4 * SAMPLES * (1 - least) / BITS))
-    bits = sum((F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(BITS // 64)), F.lit(0))
-    return (bits <= int(differing)) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+
+    def bits(name: str, width: int) -> Column:
+        return sum((F.bit_count(F.col(f"{name}_a")[i].bitwiseXOR(F.col(f"{name}_b")[i])) for i in range(width // 64)), F.lit(0))
+
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (bits("odd", BITS) <= int(differing))
+            & ((100 + percent) * bits("whole", SET_BITS) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
 
 
 class _Linker:
@@ -144,7 +159,7 @@ class _Linker:
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b: nodes) that are linked."""
         def side(end: str) -> DataFrame:
-            return self.nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("odd").alias(f"odd_{end}"))
+            return self.nodes.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "odd", "whole")])
 
         pairs = stored(pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(_may_link(self.percent))
                        .select("a", "b", "n_a", "n_b"), "pairs")
@@ -191,10 +206,10 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
     """key, carrier, n and ``first`` (smallest key of the component and a carrier of it) of each document."""
     # the row whose text stands for a node is found again by a hash of key and text
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("carrier"))
-    every = stored(rows.mapInArrow(_sketcher(words), "key long, carrier long, n long, node long, bands array<long>, odd array<long>"),
-                   "sketches")
+    schema = "key long, carrier long, n long, node long, bands array<long>, odd array<long>, whole array<long>"
+    every = stored(rows.mapInArrow(_sketcher(words), schema), "sketches")
     full = every.where("node IS NOT NULL")
-    same = F.struct("carrier", "n", "odd", "bands")
+    same = F.struct("carrier", "n", "odd", "whole", "bands")
     nodes = stored(full.groupBy("node").agg(F.min(_first()).alias("first"), F.min(same).alias("row")).select("node", "first", "row.*"), "nodes")
     linker = _Linker(docs, nodes, key, text, words, percent)
     in_band = nodes.select("node", F.explode("bands").alias("band"))
@@ -242,8 +257,8 @@ def _open_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
 
     A pair that shares several bands is made in the least of them only.
     """
-    rows = members.join(nodes.select("node", "n", "odd", "bands"), "node")
-    a, b = (rows.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "n", "odd", "bands")]) for x in "ab")
+    rows = members.join(nodes.select("node", "n", "odd", "whole", "bands"), "node")
+    a, b = (rows.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "n", "odd", "whole", "bands")]) for x in "ab")
     least = F.col("band") == F.array_min(F.array_intersect("bands_a", "bands_b"))
     return (a.join(b, "band")
             .where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & _may_link(percent) & least)
