@@ -13,6 +13,7 @@ import json
 import math
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,6 +97,17 @@ def layout_info(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(_meta_path(path)).first()[0])
 
 
+def has_layout(spark: SparkSession, path: str) -> bool:
+    """Whether a finished layout is stored at ``path``; its description is written last."""
+    try:
+        layout_info(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def write_layout(df: DataFrame, path: str, kind: str, n: int, mode: str = "overwrite",
                  info: dict | None = None) -> dict:
     """Write rows with ``partition_id`` as one folder per fragment and save the description.
@@ -107,9 +119,10 @@ def write_layout(df: DataFrame, path: str, kind: str, n: int, mode: str = "overw
     data = df.persist()
     data.write.mode(mode).partitionBy("partition_id").parquet(path)
     empty = spark.createDataFrame([], data.drop("partition_id").schema)
-    for i in range(n):
+    sizes = {r[0]: r[1] for r in data.groupBy("partition_id").count().collect()}  # a row per fragment
+    for i in [i for i in range(n) if i not in sizes and mode != "append"]:
         empty.write.mode("append").parquet(os.path.join(path, f"partition_id={i}"))
-    rows = data.count()
+    rows = sum(sizes.values())
     data.unpersist()
     previous = layout_info(spark, path).get("rows", 0) if mode == "append" else 0
     full = dict(info or {})

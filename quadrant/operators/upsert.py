@@ -9,48 +9,64 @@ a failure gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.session import checkpoint_root
 
 
-def keep_latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` tuple (compared left to right)."""
-    values = [c for c in rows.columns if c not in keys]
+Gathered = dict[str, Callable[[Column], Column]]
+
+
+def keep_latest(rows: DataFrame, keys: list[str], order: list[str], gathered: Gathered | None = None) -> DataFrame:
+    """One row per key: the one with the greatest ``order`` tuple (compared left to right).
+
+    ``gathered`` names array columns that describe the whole history of a key: the
+    arrays of all its rows are joined and reduced by the given function.
+    """
+    gathered = gathered or {}
+    values = [c for c in rows.columns if c not in keys and c not in gathered]
     picked = F.max_by(F.struct(*values), F.struct(*order))
-    return (rows.groupBy(*keys).agg(picked.alias("_v"))
-            .select(*keys, *[F.col("_v")[c].alias(c) for c in values]))
+    return (rows.groupBy(*keys).agg(picked.alias("_v"), *[F.flatten(F.collect_list(c)).alias(c) for c in gathered])
+            .select(*keys, *[F.col("_v")[c].alias(c) for c in values],
+                    *[reduce(F.col(c)).alias(c) for c, reduce in gathered.items()]))
 
 
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None if the folder is missing or holds no files yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                 order: list[str], buckets: int = 64, unique: bool = False) -> DataFrame:
+                 order: list[str], buckets: int = 64, unique: bool = False,
+                 gathered: Gathered | None = None) -> DataFrame:
     """Upsert ``updates`` into the table at ``path``; returns a frame reading the table.
 
     ``unique`` promises at most one update row per key, which lets the first
-    write of a new table skip the de-duplication.
+    write of a new table skip the de-duplication.  ``gathered`` is that of
+    :func:`keep_latest`.
     """
     checkpoint_root(spark)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     upd = updates.withColumn("_bucket", bucket)
     current = read_table_if_exists(spark, path)
     if current is None:
-        merged = upd if unique else keep_latest(upd, keys + ["_bucket"], order)
+        merged = upd if unique else keep_latest(upd, keys + ["_bucket"], order, gathered)
     else:
         touched = upd.select("_bucket").distinct()
         # at most ``buckets`` rows, so the broadcast has a fixed bound
         current = current.join(F.broadcast(touched), "_bucket")
         combined = current.unionByName(upd.select(*current.columns))
         # the result replaces files it was computed from: materialise it first
-        merged = keep_latest(combined, keys + ["_bucket"], order).checkpoint(eager=True)
+        merged = keep_latest(combined, keys + ["_bucket"], order, gathered).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(path))
     return spark.read.parquet(path).drop("_bucket")
@@ -70,28 +86,35 @@ def append_changes(updates: DataFrame, path: str, batch_id: int, keys: list[str]
      .partitionBy("batch_id").parquet(f"{path}/log"))
 
 
+def _folded(base: DataFrame | None) -> int:
+    """The last batch that the newest base table holds, -1 without one."""
+    last = base.agg(F.max("upto")).first()[0] if base is not None else None
+    return -1 if last is None else last
+
+
 def read_current(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame | None:
-    """The current table: latest row per key over the compacted base and the change log."""
-    parts = [df for df in (read_table_if_exists(spark, f"{path}/base"),
-                           read_table_if_exists(spark, f"{path}/log")) if df is not None]
-    if not parts:
+    """The current table: latest row per key over the newest base and the batches after it."""
+    base, log = (read_table_if_exists(spark, f"{path}/{part}") for part in ("base", "log"))
+    if log is None:
         return None
-    rows = parts[0].drop("batch_id")
-    for extra in parts[1:]:
-        rows = rows.unionByName(extra.drop("batch_id"))
+    folded = _folded(base)
+    rows = log.where(F.col("batch_id") > folded).drop("batch_id")
+    if folded >= 0:
+        rows = rows.unionByName(base.where(F.col("upto") == folded).drop("upto"))
     return keep_latest(rows, keys, order)
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame:
-    """Rewrite the latest row per key (base plus log) as the new base table.
+    """Fold the change log into a new base table, ``<path>/base/upto=<last batch>``.
 
-    Readers keep merging base and log, so the log may be trimmed afterwards
-    without changing what they see; latest-wins makes the overlap harmless.
+    Readers then skip the log's folders up to that batch and all older bases.  Both
+    stay on disk for readers that are still at work; removing them later is safe.
     """
     current = read_current(spark, path, keys, order)
     if current is None:
         raise ValueError(f"no table at {path}")
-    # the new base replaces files it is computed from: materialise it first
-    merged = current.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(f"{path}/base")
-    return spark.read.parquet(f"{path}/base")
+    last = spark.read.parquet(f"{path}/log").agg(F.max("batch_id")).first()[0]
+    if last is not None and last > _folded(read_table_if_exists(spark, f"{path}/base")):
+        (current.withColumn("upto", F.lit(last)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(f"{path}/base"))
+    return read_current(spark, path, keys, order)

@@ -30,7 +30,11 @@ def build_layouts(spark: SparkSession, ratings: DataFrame, root: str, n: int = 5
 
 
 def _layouts(spark: SparkSession, base_dir: str, n: int = 5, root: str | None = None) -> tuple[str, str]:
+    """The layouts stored under ``root``; they are built from the ratings if there are none."""
     root = root or shared_dir(spark, "fragments")
+    paths = os.path.join(root, "range"), os.path.join(root, "round_robin")
+    if all(P.has_layout(spark, path) for path in paths):
+        return paths
     return build_layouts(spark, read_table(spark, base_dir, "ratings"), root, n)
 
 
@@ -59,12 +63,16 @@ def _append_base(spark: SparkSession, root: str, rows: DataFrame) -> None:
 
 
 def range_insert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Append the feed's valid ratings to the base table and to the owning range bucket."""
+    """Append the feed's valid ratings to the base table and to the owning range bucket.
+
+    A layout already stored under ``root`` is extended; otherwise the ratings are laid out first.
+    """
     root = root or shared_dir(spark, "range_insert")
-    ratings = read_table(spark, base_dir, "ratings")
-    ratings.write.mode("overwrite").parquet(os.path.join(root, "base"))
     range_path = os.path.join(root, "range")
-    P.write_layout(P.range_partition(ratings, 5), range_path, P.RANGE, 5)
+    if not P.has_layout(spark, range_path):
+        ratings = read_table(spark, base_dir, "ratings")
+        ratings.write.mode("overwrite").parquet(os.path.join(root, "base"))
+        P.write_layout(P.range_partition(ratings, 5), range_path, P.RANGE, 5)
     new = _new_ratings(spark, base_dir)
     routed = P.range_append(spark, range_path, new, RATING_COLUMNS)
     _append_base(spark, root, routed)
@@ -72,33 +80,38 @@ def range_insert(spark: SparkSession, base_dir: str, root: str | None = None) ->
 
 
 def round_robin_insert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Append the feed's valid ratings in line order, continuing the stored rotation."""
+    """Append the feed's valid ratings in line order, continuing the stored rotation.
+
+    A layout already stored under ``root`` is extended; otherwise the ratings are laid out first.
+    """
     root = root or shared_dir(spark, "round_robin_insert")
-    ratings = read_table(spark, base_dir, "ratings")
-    ratings.write.mode("overwrite").parquet(os.path.join(root, "base"))
     rr_path = os.path.join(root, "round_robin")
-    P.write_layout(P.round_robin_partition(ratings, 5), rr_path, P.ROUND_ROBIN, 5)
+    if not P.has_layout(spark, rr_path):
+        ratings = read_table(spark, base_dir, "ratings")
+        ratings.write.mode("overwrite").parquet(os.path.join(root, "base"))
+        P.write_layout(P.round_robin_partition(ratings, 5), rr_path, P.ROUND_ROBIN, 5)
     new = _new_ratings(spark, base_dir)
     routed = P.round_robin_append(spark, rr_path, new, [F.col("line_id")], RATING_COLUMNS)
     _append_base(spark, root, routed)
     return routed.select("line_id", *RATING_COLUMNS, "partition_id")
 
 
-def range_query(spark: SparkSession, base_dir: str, lo: float = 1.5, hi: float = 3.5) -> DataFrame:
+def range_query(spark: SparkSession, base_dir: str, lo: float = 1.5, hi: float = 3.5,
+                root: str | None = None) -> DataFrame:
     """Ratings in [lo, hi] from both layouts, tagged with their fragment."""
-    range_path, rr_path = _layouts(spark, base_dir)
+    range_path, rr_path = _layouts(spark, base_dir, root=root)
     return P.lookup(spark, range_path, rr_path, lo, hi, RATINGS_SCHEMA)
 
 
-def point_query(spark: SparkSession, base_dir: str, value: float = 0.5) -> DataFrame:
+def point_query(spark: SparkSession, base_dir: str, value: float = 0.5, root: str | None = None) -> DataFrame:
     """Ratings equal to value from both layouts, tagged with their fragment."""
-    range_path, rr_path = _layouts(spark, base_dir)
+    range_path, rr_path = _layouts(spark, base_dir, root=root)
     return P.point_lookup(spark, range_path, rr_path, value, RATINGS_SCHEMA)
 
 
-def partition_summary(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+def partition_summary(spark: SparkSession, base_dir: str, n: int = 5, root: str | None = None) -> DataFrame:
     """Bounds, row counts and next slot of every fragment of both layouts."""
-    range_path, rr_path = _layouts(spark, base_dir, n)
+    range_path, rr_path = _layouts(spark, base_dir, n, root)
     return P.partition_summary(spark, range_path, rr_path)
 
 
@@ -125,7 +138,7 @@ def fragment_lookup(spark: SparkSession, base_dir: str, lo: float = 1.5, hi: flo
     'fragment,userid,movieid,rating' lines; reruns append.
     """
     root = root or shared_dir(spark, "fragment_lookup")
-    range_path, rr_path = build_layouts(spark, read_table(spark, base_dir, "ratings"), root, 5)
+    range_path, rr_path = _layouts(spark, base_dir, 5, root)
     ranged = P.lookup(spark, range_path, rr_path, lo, hi, RATINGS_SCHEMA)
     point = P.point_lookup(spark, range_path, rr_path, value, RATINGS_SCHEMA)
     write_csv(ranged, os.path.join(root, "range_output"), mode="append")

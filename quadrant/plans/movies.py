@@ -7,7 +7,7 @@ folder unless given an explicit location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,9 +135,14 @@ def recommend_all_users(spark: SparkSession, base_dir: str, threshold: float = D
 
 def movie_report(spark: SparkSession, base_dir: str, user: int = DEFAULT_USER,
                  prefix: str = "report_") -> DataFrame:
-    """Materialise the nine report tables as views; returns an index of them with row counts."""
+    """Store the nine reports as named tables; returns an index of them with row counts.
+
+    The counted ratings are written once and read by every report that needs them.
+    """
     links, genres = _links(spark, base_dir)
-    counted = _counted(spark, base_dir)
+    root = shared_dir(spark, "movie_report")
+    _counted(spark, base_dir).write.parquet(f"{root}/counted_ratings")
+    counted = spark.read.parquet(f"{root}/counted_ratings")
     movies = read_table(spark, base_dir, "movies")
     reports = {
         "movies_per_genre": R.movies_per_genre(links, genres),
@@ -152,7 +157,7 @@ def movie_report(spark: SparkSession, base_dir: str, user: int = DEFAULT_USER,
     }
     rows = []
     for name, df in reports.items():
-        stored = materialize(df, prefix + name)
+        stored = materialize(df, prefix + name, kind="table", path=f"{root}/{name}")
         rows.append((prefix + name, stored.count()))
     return spark.createDataFrame(rows, "table_name string, rows long")
 
@@ -203,12 +208,24 @@ def cascade_delete(spark: SparkSession, base_dir: str, output_dir: str | None =
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
+def _largest_counts(counts: Column) -> Column:
+    """One entry per source, so that merging a source again does not count it twice."""
+    return F.array_distinct(F.filter(counts, lambda c: ~F.exists(
+        counts, lambda other: (other["source"] == c["source"]) & (other["copies"] > c["copies"]))))
+
+
 def rating_dedupe_latest(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the ratings into the current-ratings table: latest rating per (user, movie)."""
+    """Merge the ratings into the current-ratings table: latest rating per (user, movie).
+
+    ``copies`` counts the pair's rows over all table folders merged so far, each folder once.
+    """
     path = table_path or shared_dir(spark, "current_ratings")
     latest = I.rating_dedupe_latest(read_table(spark, base_dir, "ratings"))
-    return merge_latest(spark, path, latest, ["userid", "movieid"], ["timestamp", "rating"],
-                        unique=True)
+    counts = F.array(F.struct(F.lit(base_dir).alias("source"), "copies"))
+    merged = merge_latest(spark, path, latest.withColumn("counts", counts).drop("copies"), ["userid", "movieid"],
+                          ["timestamp", "rating"], unique=True, gathered={"counts": _largest_counts})
+    copies = F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c["copies"])
+    return merged.select("userid", "movieid", "rating", "timestamp", copies.alias("copies"))
 
 
 LOAD_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),

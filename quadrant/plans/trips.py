@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrant.operators.upsert import merge_latest
 from quadrant.session import shared_dir
@@ -21,8 +22,12 @@ def trip_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_latest_versions(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Upsert the feed into the current-trips table and return one row per trip."""
+    """Upsert the feed into the current-trips table and return one row per trip.
+
+    ``versions`` counts the distinct arrival times over all feeds merged so far.
+    """
     path = table_path or shared_dir(spark, "current_trips")
     latest = T.trip_latest_versions(read_table(spark, base_dir, "trips"))
-    return merge_latest(spark, path, latest, ["trip_id"], ["received_at"], unique=True).select(
-        *T.TRIP_COLUMNS, "versions")
+    merged = merge_latest(spark, path, latest, ["trip_id"], ["received_at"], unique=True,
+                          gathered={"received_times": F.array_distinct})
+    return merged.select(*T.TRIP_COLUMNS, F.size("received_times").alias("versions"))

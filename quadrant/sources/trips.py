@@ -83,7 +83,7 @@ def trip_quarantine(trips: DataFrame) -> DataFrame:
 
 
 def trip_latest_versions(trips: DataFrame) -> DataFrame:
-    """Every column of each trip's latest row, plus ``versions`` (distinct received_at).
+    """Every column of each trip's latest row, plus ``received_times`` (one entry per version).
 
     One shuffle: rows are hash-partitioned by trip_id once, and both the
     per-version de-duplication and the per-trip pick run on that partitioning.
@@ -95,7 +95,7 @@ def trip_latest_versions(trips: DataFrame) -> DataFrame:
                 .agg(F.any_value(F.struct(*[F.col(c) for c in cols])).alias("_v")))
     latest = versions.groupBy("trip_id").agg(
         F.max_by(F.struct("received_at", "_v"), F.col("received_at")).alias("_l"),
-        F.count(F.lit(1)).cast("int").alias("versions"))
+        F.collect_list("received_at").alias("received_times"))
     return latest.select("trip_id", *[F.col(f"_l._v.{c}").alias(c) for c in cols],
-                         F.col("_l.received_at").alias("received_at"), "versions").select(
-        *TRIP_COLUMNS, "versions")
+                         F.col("_l.received_at").alias("received_at"), "received_times").select(
+        *TRIP_COLUMNS, "received_times")

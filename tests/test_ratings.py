@@ -102,3 +102,9 @@ def test_genre_averages(spark):
     assert R.avg_rating_in_genre_except(counted, links, genres).first().average == 5.0
     assert R.avg_rating_in_genre(counted, links, genres, "Nothing").first().average is None
     assert {r.movieid for r in R.frequently_rated_movies(counted, movies, 2).collect()} == {1}
+
+
+def test_no_recommendation_when_all_ratings_equal_the_threshold(spark):
+    rows = [(1, m, 3.5) for m in range(7)] + [(2, m, m % 11 / 2.0) for m in range(60)] + [(3, m, m % 7 / 2.0) for m in range(60)]
+    recommended = REC.predictions(_counted(spark, rows), 3.5, 1)
+    assert recommended.count() == 0
