@@ -27,7 +27,8 @@ def trip_latest_versions(spark: SparkSession, base_dir: str, table_path: str | N
     ``versions`` counts the distinct arrival times over all feeds merged so far.
     """
     path = table_path or shared_dir(spark, "current_trips")
-    latest = T.trip_latest_versions(read_table(spark, base_dir, "trips"))
+    # versions are counted again after the merge, over old and new arrival times
+    latest = T.trip_latest_versions(read_table(spark, base_dir, "trips")).drop("versions")
     merged = merge_latest(spark, path, latest, ["trip_id"], ["received_at"], unique=True,
                           gathered={"received_times": F.array_distinct})
     return merged.select(*T.TRIP_COLUMNS, F.size("received_times").alias("versions"))

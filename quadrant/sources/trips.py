@@ -83,7 +83,7 @@ def trip_quarantine(trips: DataFrame) -> DataFrame:
 
 
 def trip_latest_versions(trips: DataFrame) -> DataFrame:
-    """Every column of each trip's latest row, plus ``received_times`` (one entry per version).
+    """Every column of each trip's latest row, its ``received_times`` and their number, ``versions``.
 
     One shuffle: rows are hash-partitioned by trip_id once, and both the
     per-version de-duplication and the per-trip pick run on that partitioning.
@@ -98,4 +98,4 @@ def trip_latest_versions(trips: DataFrame) -> DataFrame:
         F.collect_list("received_at").alias("received_times"))
     return latest.select("trip_id", *[F.col(f"_l._v.{c}").alias(c) for c in cols],
                          F.col("_l.received_at").alias("received_at"), "received_times").select(
-        *TRIP_COLUMNS, "received_times")
+        *TRIP_COLUMNS, "received_times", F.size("received_times").alias("versions"))
