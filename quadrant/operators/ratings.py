@@ -18,11 +18,16 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per (userid, movieid): greatest timestamp, then highest rating."""
-    best = F.max(F.struct(F.col("timestamp"), F.col("rating")))
-    return (ratings.groupBy("userid", "movieid").agg(best.alias("_b"))
-            .select("userid", "movieid", F.col("_b.rating").alias("rating"),
-                    F.col("_b.timestamp").alias("timestamp")))
+    """One row per (userid, movieid): greatest timestamp, then highest rating.
+
+    Two aggregations over plain numbers, which Spark hashes, on one shuffle; the
+    maximum of a struct would sort all ratings.  A missing timestamp counts as the earliest.
+    """
+    key = ["userid", "movieid"]
+    by_time = ratings.repartition(*key).groupBy(*key, "timestamp").agg(F.max("rating").alias("rating"))
+    order = F.coalesce(F.col("timestamp"), F.lit(-(1 << 63)))
+    return by_time.groupBy(*key).agg(F.max_by("rating", order).alias("rating"),
+                                     F.max("timestamp").alias("timestamp"))
 
 
 def counted_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:

@@ -108,3 +108,13 @@ def test_no_recommendation_when_all_ratings_equal_the_threshold(spark):
     rows = [(1, m, 3.5) for m in range(7)] + [(2, m, m % 11 / 2.0) for m in range(60)] + [(3, m, m % 7 / 2.0) for m in range(60)]
     recommended = REC.predictions(_counted(spark, rows), 3.5, 1)
     assert recommended.count() == 0
+
+
+def test_latest_rating_hashes_on_one_shuffle(spark):
+    ratings = spark.createDataFrame([(1, 1, 3.0, 10), (1, 1, 2.0, 20), (1, 1, 4.0, 20), (1, 2, 1.0, None), (1, 2, 5.0, None),
+                                     (1, 3, 5.0, None), (1, 3, 1.0, -5), (1, 4, None, 9), (1, 4, 2.0, 8), (None, 1, 1.0, 1)], SCHEMA)
+    latest = R.latest_ratings(ratings)
+    assert {(r.userid, r.movieid): (r.rating, r.timestamp) for r in latest.collect()} == {
+        (1, 1): (4.0, 20), (1, 2): (5.0, None), (1, 3): (1.0, -5), (1, 4): (None, 9), (None, 1): (1.0, 1)}
+    plan = R.latest_ratings(ratings)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
