@@ -55,6 +55,15 @@ def test_lines_are_removed_before_documents_are_judged(spark):
     assert good.kept and good.cleaned_text == prose and not bad.kept
 
 
+def test_documents_that_lose_most_of_their_text_are_rejected(spark):
+    prose = "The river rose slowly that spring, and nobody in the village was surprised by it."
+    links = "Home | News | Sport | Weather | About\nMaps | Trains | Hotels | Tickets | Contact"
+    more = links + "\nBooks | Films | Music | Theatre | Museums | Galleries | Parks | Gardens"
+    some, most = line_rules.clean(_docs(spark, [(1, links + "\n" + prose), (2, more + "\n" + prose)])).orderBy("doc_id").collect()
+    assert some.lost == 0.5 and some.kept
+    assert 0.6 < most.lost < 0.7 and not most.base_failed and not most.kept
+
+
 def test_archive_round_trip(spark, scratch):
     long = "é<p>" * 400 + "\r\n\r\nWARC/1.1\r\n"  # looks like a record on purpose
     rows = [(1, "http://a/1", long), (2, "http://a/2", long), (3, None, None), (4, "u", "small"), (5, "u", "small"), (None, "n", "x"), (2, "http://a/2", long)]
