@@ -41,20 +41,17 @@ def add_batch(docs: DataFrame, index: str, *, key: str = "doc_id", text: str = "
     slices = spark.read.parquet(path)
     groups = slices.groupBy("digest").agg(F.max(F.element_at("keys", -1)["key"]).alias("keep_id"),
                                           F.sum(F.size("keys")).cast("long").alias("group_size"))
-    if spark.catalog.tableExists(index):
-        known = spark.table(index)
-        new = groups.join(known.hint("merge"), "digest", "left_anti")
-        earlier = known.select("digest", F.lit(True).alias("earlier"), F.col("keep_id").alias("first_id"))
-        groups = (groups.join(earlier, "digest", "left")
-                  .withColumn("keep_id", F.when(F.col("earlier"), F.col("first_id")).otherwise(F.col("keep_id"))))
-    else:
-        new = groups
-        groups = groups.withColumn("earlier", F.lit(None).cast("boolean"))
+    # a new index starts empty, so that its first batch is compared and appended like any other
+    (groups.where("false").write.mode("ignore").format("parquet")
+     .bucketBy(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), "digest").sortBy("digest").saveAsTable(index))
+    known = spark.table(index)
+    new = groups.join(known.hint("merge"), "digest", "left_anti")
+    earlier = known.select("digest", F.lit(True).alias("earlier"), F.col("keep_id").alias("first_id"))
+    groups = (groups.join(earlier, "digest", "left")
+              .withColumn("keep_id", F.when(F.col("earlier"), F.col("first_id")).otherwise(F.col("keep_id"))))
     verdicts = shared_dir(spark, "digest-groups")
     groups.select("digest", "keep_id", "group_size", F.coalesce("earlier", F.lit(False)).alias("earlier")).write.parquet(verdicts)
-    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if spark.catalog.tableExists(index):
-        count = int(next(r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {index}").collect() if r.col_name == "Num Buckets"))
+    count = int(next(r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {index}").collect() if r.col_name == "Num Buckets"))
     (new.repartition(count, "digest").write.mode("append").format("parquet")
      .bucketBy(count, "digest").sortBy("digest").saveAsTable(index))
     each = slices.join(spark.read.parquet(verdicts), "digest").select(

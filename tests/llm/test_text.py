@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quadrant.llm import exact_index, languages, line_rules, quality_model, repeats, warc
+from quadrant.llm import exact_index, languages, line_rules, quality_model, queries, repeats, warc
 from quadrant.llm.suffixes import suffix_order
 
 SCHEMA = "doc_id long, text string, digest string, runs string"
@@ -16,6 +16,21 @@ def _docs(spark, texts):
     return spark.createDataFrame([(i, t, "clash", "clash") for i, t in texts], SCHEMA)
 
 
+@pytest.fixture()
+def joins(spark, monkeypatch):
+    """The column and the plan of every join that is built during the test."""
+    frame, found = type(spark.range(0)), []
+    join = frame.join
+
+    def noted(left, right, on=None, how=None):
+        both = join(left, right, on, how)
+        found.append((on, both._jdf.queryExecution().executedPlan().toString()))
+        return both
+
+    monkeypatch.setattr(frame, "join", noted)
+    return found
+
+
 def test_digest_index_over_two_batches(spark):
     index = f"index_{random.randrange(10**9)}"
     first = _docs(spark, [(1, "a"), (2, "a"), (2, "a"), (3, None), (4, ""), (None, "a"), (None, "b"), (9, "A")])
@@ -31,6 +46,14 @@ def test_digest_index_over_two_batches(spark):
     assert exact_index.add_batch(first.where("false"), index + "_c").count() == 0
 
 
+def test_first_batch_is_compared_with_the_index(spark, scratch, joins):
+    docs = _docs(spark, [(1, "a"), (2, "a"), (3, "b")])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = queries.exact_duplicates(spark, scratch).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows} == {(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)}
+    assert any("SortMergeJoin" in plan and "LeftAnti" in plan for _, plan in joins)
+
+
 def test_line_counts_equal_brute_force(spark):
     rng = random.Random(2)
     texts = [None, "", " \n\n", "one", "a b c d e a b c d e", "same line\nsame line\n \n \nsame line ", "x " * 300]
