@@ -32,7 +32,6 @@ from quadrant.llm.suffixes import suffix_order
 LENGTH, GRAM, BLOCK = 200, 100, 20
 FULL_BLOCKS = LENGTH // BLOCK - 1  # whole blocks inside any string, however it is aligned
 ORDER_SYMBOLS = 200_000  # blocks that one suffix order is built over; an anchor is never split
-BROADCAST_ROWS = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -214,11 +213,6 @@ def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """Marked for broadcast if it has few enough rows; else Spark joins by shuffling."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def repeated_runs(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """carrier (a hash of key and text) and the runs (low, high) of its repeated string starts."""
     rows = docs.select(F.xxhash64(key, text).alias("carrier"), F.col(text).alias("text")).where(F.octet_length("text") >= LENGTH)
@@ -229,7 +223,8 @@ def repeated_runs(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -
                    .withColumn("all", F.count(F.lit(1)).over(of_anchor)).where("all > 1"), "segments")
     different = found.where("copies < all").groupBy("anchor", "whole").agg(F.min(F.struct("carrier", "at")).alias("one"))
     wanted = stored(different.groupBy("one.carrier").agg(F.collect_list(F.struct("anchor", "whole", "one.at")).alias("wanted")), "wanted")
-    parts = rows.join(_small(wanted), "carrier").dropDuplicates(["carrier"]).select("text", "wanted") \
+    # the lists of a long text have no bound, so they are never broadcast
+    parts = rows.join(wanted.hint("merge"), "carrier").dropDuplicates(["carrier"]).select("text", "wanted") \
         .mapInArrow(_cutter, "anchor long, whole long, place int, bytes binary")
     runs = stored(parts.repartition("anchor").sortWithinPartitions("anchor", "whole")
                   .mapInArrow(_comparer, "anchor long, whole long, runs array<struct<low:int,high:int>>"), "runs")
@@ -248,7 +243,7 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     """
     runs = repeated_runs(docs, key=key, text=text)
     return (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("carrier"))
-            .join(_small(runs), "carrier", "left").select("key", "text", "runs")
+            .join(runs.hint("merge"), "carrier", "left").select("key", "text", "runs")
             .mapInArrow(_remover, "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
             .withColumnRenamed("key", key))
 
@@ -269,5 +264,5 @@ def cut_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text") ->
             yield from table.set_column(at, text, new).select(schema.names).to_batches()
 
     return (docs.withColumn("_carrier", F.xxhash64(key, text))
-            .join(_small(runs.select(F.col("carrier").alias("_carrier"), F.col("runs").alias("_runs"))), "_carrier", "left")
+            .join(runs.select(F.col("carrier").alias("_carrier"), F.col("runs").alias("_runs")).hint("merge"), "_carrier", "left")
             .drop("_carrier").mapInArrow(run, schema))

@@ -132,6 +132,14 @@ def test_repeats_equal_brute_force(spark):
     assert repeats.remove_repeats(docs.where("false")).count() == 0
 
 
+def test_lists_of_repeats_are_not_broadcast(spark, joins):
+    docs = _docs(spark, [(1, "word " * 200), (2, "word " * 300)])
+    assert [r.n_removed for r in repeats.remove_repeats(docs).orderBy("doc_id").collect()] == [1000, 1500]
+    assert [r.text for r in repeats.cut_repeats(docs).collect()] == ["", ""]
+    plans = [plan for on, plan in joins if on in ("carrier", "_carrier")]
+    assert len(plans) == 4 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
+
+
 def test_languages_of_mixed_text(spark):
     # made-up sentences in two languages and two scripts
     english = "the weather in the north is cold and the people there like to talk about it"
