@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrant.llm import (exact_index, languages, lexicon, line_rules, near_duplicates, packed_ids, packing,
-                          quality_model, repeats, warc)
+from quadrant.llm import (centroids, exact_index, jaccard_join, languages, lexicon, line_rules, near_duplicates, packed_ids,
+                          packing, quality_model, repeats, resampling, warc)
 from quadrant.llm.encoding import tokenizer_file, use_small_arrow_batches
 from quadrant.session import shared_dir
 
@@ -88,3 +88,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What all documents lose to passages of 200 bytes or more that also occur elsewhere."""
     return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents weighted towards the benchmark texts, and the 5 % drawn by those weights."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All complete embeddings in eight clusters, with distances and inertias."""
+    return centroids.cluster(_table(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents grouped by links of at least 85 % similarity, found by a join on rare four-word n-grams."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"), words=4, percent=85)
