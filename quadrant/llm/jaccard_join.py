@@ -81,9 +81,9 @@ def frequencies(texts: DataFrame, words: int) -> np.ndarray:
             part = seen[start:start + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], names=["entry", "n"])
 
-    rows = texts.mapInArrow(count, "entry int, n long").groupBy("entry").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.mapInArrow(count, "entry int, n long").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(1 << COUNT_BITS, np.int64)
-    table[rows["entry"].to_numpy(np.int64)] = rows["n"]
+    table[rows["entry"].to_numpy()] = rows["n"].to_numpy()
     return table
 
 
