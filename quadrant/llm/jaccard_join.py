@@ -7,8 +7,8 @@ that meets there goes on if it can still be at the threshold
 
 * by its lengths,
 * by the places at which it meets, which bound what the sets share before and after, and
-* by its suffixes: both sets are cut at the same pivots, and the differences between the
-  sizes of their pieces bound how many n-grams differ.
+* by its suffixes: both sets are cut at the same 1,023 pivots, and every piece whose size is
+  odd on one side only holds an n-gram that the other set lacks.
 
 Each pair left is verified once, on the full sets.
 
@@ -40,8 +40,9 @@ from quadrant.llm.hashing import mix
 from quadrant.llm.near_duplicates import shingle_sets
 
 COUNT_BITS = 20  # the table of frequencies has 2 ** COUNT_BITS entries
-PIECES = 32
-PIVOT_ROUNDS = 2
+PIECES = 1024
+COARSE = 256  # pieces told apart before the full comparison of pieces
+PIVOT_ROUNDS = 3
 BROADCAST_ROWS = 2_000_000  # 8 bytes each
 
 
@@ -97,30 +98,34 @@ def prefixes(flat: np.ndarray, sizes: np.ndarray, table: np.ndarray, percent: in
 
 
 def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """key, carrier, n, node, pieces and prefix of each document."""
+    """key, carrier, n, node, odd (one bit for each piece) and prefix of each document."""
     table = docs.sparkSession.sparkContext.broadcast(frequencies(docs.select("text"), words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, flat, sizes in _sets(batches, words):
             first, length = prefixes(flat, sizes, table.value, percent)
             piece = np.repeat(np.arange(len(sizes)) * PIECES, sizes) + (mix(flat) % np.uint64(PIECES)).astype(np.int64)
-            pieces = np.bincount(piece, minlength=len(sizes) * PIECES).astype(np.int32)
+            odd = np.packbits(np.bincount(piece, minlength=len(sizes) * PIECES).astype(np.uint8) & 1).view("<i8")
             yield pa.RecordBatch.from_arrays(
                 [rows.column(1), rows.column(2), pa.array(sizes), _set_numbers(flat, sizes),
-                 _lists(pieces, np.full(len(sizes), PIECES)), _lists(first.view(np.int64), length)],
-                names=["key", "carrier", "n", "node", "pieces", "prefix"])
+                 _lists(odd, np.full(len(sizes), PIECES // 64)), _lists(first.view(np.int64), length)],
+                names=["key", "carrier", "n", "node", "odd", "prefix"])
 
     return docs.select("text", "key", "carrier").mapInArrow(
-        describe, "key long, carrier long, n long, node long, pieces array<int>, prefix array<long>")
+        describe, "key long, carrier long, n long, node long, odd array<long>, prefix array<long>")
+
+
+def _apart(percent: int, name: str, pieces: int) -> Column:
+    """Suffix filter: whether pieces that are odd on one side only show that a pair is below the threshold."""
+    apart = sum((F.bit_count(F.col(f"{name}_a")[i].bitwiseXOR(F.col(f"{name}_b")[i])) for i in range(pieces // 64)), F.lit(0))
+    return (100 + percent) * apart > (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
 
 def _possible(percent: int) -> Column:
-    """Length, positional and suffix filter of pairs that meet at the places at_a and at_b of their sets."""
-    both = F.col("n_a") + F.col("n_b")
+    """Length, positional and coarse suffix filter of pairs that meet at the places at_a and at_b of their sets."""
     most = F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    apart = sum((F.abs(F.col("pieces_a")[i] - F.col("pieces_b")[i]) for i in range(PIECES)), F.lit(0))
-    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((100 + percent) * most >= percent * both)
-            & ((100 + percent) * apart <= (100 - percent) * both))
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))) & ~_apart(percent, "coarse", COARSE))
 
 
 def _full_sets(words: int):
@@ -138,18 +143,17 @@ class _Verifier:
         self.done: DataFrame | None = None
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The linked ones of ``pairs`` (a, b, n_a, n_b), which may repeat."""
+        """The linked ones of ``pairs`` (a, b: nodes), which may repeat."""
         # a pair met at several n-grams, or from both sides, is one pair
-        turned = F.col("a") > F.col("b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                             F.when(turned, F.col("n_b")).otherwise(F.col("n_a")).alias("n_a"),
-                             F.when(turned, F.col("n_a")).otherwise(F.col("n_b")).alias("n_b")).dropDuplicates(["a", "b"])
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if self.done is not None:
             pairs = pairs.join(self.done, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidates")
+        for end in "ab":
+            pairs = pairs.join(self.nodes.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "odd")]), end)
+        pairs = stored(pairs.where(~_apart(self.percent, "odd", PIECES)).select("a", "b", "n_a", "n_b"), "candidates")
         self.done = pairs.select("a", "b") if self.done is None else self.done.union(pairs.select("a", "b"))
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        carriers = stored(wanted.join(self.nodes, "node").select("carrier"), "carriers")
+        carriers = stored(wanted.join(self.nodes.select("node", "carrier"), "node").select("carrier"), "carriers")
         if carriers.count() <= BROADCAST_ROWS:
             carriers = F.broadcast(carriers)
         sets = stored(self.docs.join(carriers, "carrier", "left_semi").select("text")
@@ -171,44 +175,36 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     every = stored(_described(docs, words, percent), "prefixes")
     first = F.struct(F.col("key").isNull().alias("nameless"), "key")
     nodes = stored(every.where("node IS NOT NULL").groupBy("node")
-                   .agg(F.min(first).alias("first"), F.min(F.struct("carrier", "n", "pieces", "prefix")).alias("row"))
+                   .agg(F.min(first).alias("first"), F.min(F.struct("carrier", "n", "odd", "prefix")).alias("row"))
                    .select("node", "first", "row.*"), "nodes")
-    verifier = _Verifier(docs, nodes.select("node", "carrier"), words, percent)
-    grams = nodes.select("node", F.posexplode("prefix").alias("at", "gram"))
-    common = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    verifier = _Verifier(docs, nodes, words, percent)
+    folded = [F.array(*[F.col("odd")[i] for i in range(k, PIECES // 64, COARSE // 64)]) for k in range(COARSE // 64)]
+    coarse = F.array(*[F.aggregate(f, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)) for f in folded])
+    grams = nodes.select("node", "n", coarse.alias("coarse"), F.posexplode("prefix").alias("at", "gram"))
+    common = nodes.select(F.explode("prefix").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     members = stored(grams.join(common, "gram"), "prefix-grams")
-    labels = stored(members.select("node", F.col("node").alias("label")).distinct(), "labels")
-    about = nodes.select("node", "n", "pieces")
+    labels = nodes.select("node", F.col("node").alias("label"))
     for turn in range(PIVOT_ROUNDS + 1):
-        members = _open(members, labels)
-        if members.isEmpty():
-            break
-        rows = members.join(about, "node")
-        a, b = (rows.select("gram", *[F.col(c).alias(to) for c, to in (("node", x), *((c, f"{c}_{x}") for c in ("label", "at", "n", "pieces")))])
-                for x in "ab")
+        now = (members.join(labels.where("node != label"), "node", "left")
+               .select("gram", F.struct("node", F.coalesce("label", "node").alias("label"), "at", "n", "coarse").alias("one")))
+        # the first turn has one pivot for a whole group, mostly; later ones vary it by n-gram
+        order = F.col("one.node") if turn == 0 else F.xxhash64("one.node", "gram", F.lit(turn))
+        mixed = (now.groupBy("gram").agg(F.min("one.label").alias("low"), F.max("one.label").alias("high"), F.min_by("one", order).alias("b"))
+                 .where("low < high"))
         if turn < PIVOT_ROUNDS:
-            # the first turn has one pivot for a whole group, mostly; later ones vary it by n-gram
-            order = F.col("node") if turn == 0 else F.xxhash64("node", "gram", F.lit(turn))
-            pivots = members.groupBy("gram").agg(F.min_by("node", order).alias("b"))
-            b = b.join(pivots, ["gram", "b"])
-            new = F.col("a") != F.col("b")
+            met = now.join(mixed.select("gram", "b"), "gram").select(F.col("one").alias("a"), "b")
         else:
-            new = F.col("a") < F.col("b")
-        pairs = a.join(b, "gram").where(new & (F.col("label_a") != F.col("label_b")) & _possible(percent))
-        links = verifier.links(pairs.select("a", "b", "n_a", "n_b"))
+            left = stored(now.join(mixed.select("gram"), "gram"), "open")
+            met = left.select("gram", F.col("one").alias("a")).join(left.select("gram", F.col("one").alias("b")), "gram").where("a.node < b.node")
+        met = met.where("a.label != b.label").select(*[F.col(f"{x}.{c}").alias(f"{c}_{x}") for x in "ab" for c in ("node", "at", "n", "coarse")])
+        links = verifier.links(met.where(_possible(percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
         ends = [labels.select(F.col("node").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab"]
         labels = merge_components(labels, links.join(ends[0], "a").join(ends[1], "b")
                                   .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
-    joined = nodes.select("node", "first").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    joined = nodes.select("node", "first").join(labels, "node")
     least = joined.groupBy("label").agg(F.min("first").alias("first"))
     found = stored(joined.drop("first").join(least, "label").select("node", F.col("first.key").alias("component_id")), "components")
     return (every.select("key", "n", "node").join(found, "node", "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"),
                     F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id")))
 
-
-def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members with their labels, at those n-grams where several components meet."""
-    now = members.select("node", "at", "gram").join(labels, "node")
-    mixed = now.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("gram")
-    return stored(now.join(mixed, "gram"), "open")
