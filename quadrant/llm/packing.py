@@ -115,6 +115,9 @@ def pack_pieces(pieces: DataFrame, *, size: int = SIZE, full: float = 0.995) ->
     """
     spark = pieces.sparkSession
     root = shared_dir(spark, "packing")
+    # stored first: encoding and packing in one stage would take two Python workers for each core
+    pieces.write.parquet(f"{root}/pieces")
+    pieces = spark.read.schema(pieces.schema).parquet(f"{root}/pieces")
     bins = pieces.select(F.col("length").alias("used"), F.array(F.struct(*[f.name for f in _PIECE])).alias("pieces"))
     tasks, before, level = spark.sparkContext.defaultParallelism, None, 0
     final = []
