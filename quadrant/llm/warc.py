@@ -17,6 +17,7 @@ are ignored.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrant.llm.components import stored
+
 END = "\r\n"
 FILE_RECORDS = 6000
 LEAST_REVISITED = 1000  # bytes; smaller payloads are always stored in full
@@ -81,7 +84,7 @@ def write_archives(pages: DataFrame, path: str, *, key: str = "page_id", url: st
     metadata = _record("metadata", F.col("metadata"), [*with_capture, ("Content-Type", F.lit("application/warc-fields"))],
                        F.concat(*[F.coalesce(F.concat(F.lit(f"{n}: "), v.cast("string"), F.lit(END)), F.lit("")) for n, v in fields]))
     (rows.select(F.explode(F.array(request, answer, metadata)))
-     .write.option("lineSep", END * 2).option("maxRecordsPerFile", FILE_RECORDS).text(path))
+     .write.option("lineSep", END * 2).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path))
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -98,6 +101,12 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], b
         yield headers, stream.read(int(headers["content-length"]))
 
 
+def _unpacked(content: pa.Buffer) -> io.BufferedIOBase:
+    """A stream of an archive that may be compressed."""
+    stream = io.BytesIO(content)
+    return io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16) if content[:2] == b"\x1f\x8b" else stream
+
+
 def _fields(block: bytes) -> dict[str, str]:
     pairs = (line.partition(":") for line in block.decode("utf-8", "replace").splitlines() if ":" in line)
     return {name.strip(): value.strip() for name, _, value in pairs}
@@ -108,7 +117,7 @@ def _parser(with_payload: bool, schema: pa.Schema):
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows = []
-                for h, block in parse_records(io.BytesIO(content.as_buffer())):
+                for h, block in parse_records(_unpacked(content.as_buffer())):
                     kind, payload = h["warc-type"], None
                     if kind == "response":
                         payload = block.partition(b"\r\n\r\n")[2]
@@ -151,7 +160,11 @@ def assemble(records: DataFrame) -> DataFrame:
 
 def captures(spark: SparkSession, path: str, *, with_payload: bool = False) -> DataFrame:
     """page_id, payload_bytes, payload_digest, record_type, refers_to and the nested capture."""
-    rows = assemble(read_records(spark, path, with_payload=with_payload))
+    records = read_records(spark, path, with_payload=with_payload)
+    if not with_payload:
+        # narrow records are parsed once for all three kinds
+        records = stored(records, "records")
+    rows = assemble(records)
     field = F.col("metadata.fields")
     return rows.select(
         field["page-id"].cast("long").alias("page_id"),
