@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrant.operators.components import connected_components
+
 
 @dataclass(frozen=True)
 class Cube:
@@ -160,3 +162,25 @@ def top_cells(scores: DataFrame, k: int = 50) -> DataFrame:
     top = scores.where(F.col("score").isNotNull()).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "x", "y", "z", "score")
+
+
+def hot_areas(scored: DataFrame, threshold: float) -> DataFrame:
+    """z, x, y, cells, trips: areas of touching hot cells of ``scored`` (x, y, z, n, score), one row each.
+
+    Cells of one time step touch at edges and corners.  x and y name the area's first cell.
+    """
+    # one number for a cell, in the order z, x, y
+    hot = scored.where(F.col("score") >= threshold).select(_cell_number("z", "x", "y").alias("a"), "x", "y", "z", "n")
+    forward = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    beside = hot.select("a", "x", "y", "z", F.explode(forward).alias("o")).select(
+        "a", _cell_number("z", F.col("x") + F.col("o.dx"), F.col("y") + F.col("o.dy")).alias("b"))
+    touching = beside.join(hot.select(F.col("a").alias("b")), "b")
+    area = hot.join(connected_components(touching).withColumnRenamed("node", "a"), "a", "left")
+    return (area.groupBy(F.coalesce("component", "a").alias("area"))
+            .agg(F.min(F.struct("z", "x", "y")).alias("first"), F.count(F.lit(1)).alias("cells"), F.sum("n").alias("trips"))
+            .select("first.*", "cells", "trips"))
+
+
+def _cell_number(z, x, y) -> Column:
+    z, x, y = (F.col(c) if isinstance(c, str) else c for c in (z, x, y))
+    return (z.cast("long") * (1 << 24) + x + (1 << 23)) * (1 << 24) + y + (1 << 23)

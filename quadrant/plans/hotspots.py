@@ -20,7 +20,7 @@ from quadrant.sources.tables import SCHEMAS, read_table, table_path
 
 TRIPS_SCHEMA = SCHEMAS["trips"]
 ZONES_SCHEMA = SCHEMAS["zones"]
-from quadrant.sources.trips import BAD_POINT, BAD_TIME, OK, OUTSIDE, latest_per_trip, parse_pickups, status_name
+from quadrant.sources.trips import BAD_POINT, BAD_TIME, OK, OUTSIDE, current_points, latest_per_trip, parse_pickups, status_name
 
 
 def trip_cells(trips: DataFrame, cube: H.Cube | None = None,
@@ -93,6 +93,26 @@ def hot_cells_day_of_year(spark: SparkSession, base_dir: str, k: int = 50) -> Da
     return H.top_cells(H.getis_ord_scores(counts, H.YEAR_CUBE), k)
 
 
+def hot_areas(spark: SparkSession, base_dir: str, threshold: float = 2.576) -> DataFrame:
+    """Contiguous areas of cells whose score is significant (two-sided 1 % level by default), day by day."""
+    counts = _counts(spark, base_dir).persist()
+    scored = H.getis_ord_scores(counts).join(counts, ["x", "y", "z"])
+    areas = H.hot_areas(scored, threshold)
+    counts.unpersist()
+    return areas
+
+
+def trip_flows(spark: SparkSession, base_dir: str, cube: H.Cube = H.Cube()) -> DataFrame:
+    """Trips between each pair of pickup and drop-off cells of the cube's map area."""
+    ends = {"pickup_point": ("x1", "y1"), "dropoff_point": ("x2", "y2")}
+    names = {"from_x": "x1", "from_y": "y1", "to_x": "x2", "to_y": "y2"}
+    cells = current_points(read_table(spark, base_dir, "trips"), ends).select(
+        *[H.cell_index(c, cube.step).cast("int").alias(name) for name, c in names.items()])
+    for x, y in (("from_x", "from_y"), ("to_x", "to_y")):
+        cells = cells.where(F.col(x).between(cube.x_lo, cube.x_hi) & F.col(y).between(cube.y_lo, cube.y_hi))
+    return cells.groupBy(*names).agg(F.count(F.lit(1)).alias("trips"))
+
+
 # ---------------------------------------------------------------------------
 # whole jobs
 

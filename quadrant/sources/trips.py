@@ -66,6 +66,18 @@ def current_pickups(trips: DataFrame, *keep: str) -> DataFrame:
     return latest_per_trip(parsed, cols)
 
 
+def current_points(trips: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """trip_id and the coordinates of each trip's latest version, for trips on which all are usable.
+
+    ``columns`` maps a text column such as ``pickup_point`` to the names of its coordinates.
+    """
+    parsed, names = trips.select("trip_id", "received_at", *columns), [n for pair in columns.values() for n in pair]
+    for source, pair in columns.items():
+        parsed = with_number_fields(parsed, source, list(pair), drop_parens=True)
+    latest = latest_per_trip(parsed.select("trip_id", "received_at", *names), names)
+    return latest.where(all_present(*[F.col(n) for n in names]))
+
+
 def load_trips(trips: DataFrame) -> DataFrame:
     """One row per trip with a usable pickup: trip_id, pickup_ts, x, y."""
     return (current_pickups(trips).where(F.col("status") == OK)
