@@ -35,6 +35,15 @@ def strip_space(col: Column | str) -> Column:
     return F.trim(_c(col), F.lit(WHITE_SPACE))
 
 
+def folded_text(col: Column | str) -> Column:
+    """``col`` in lower case, with each run of Unicode white space as one space and none at the ends.
+
+    The UNICODE collation gives the full, language-neutral case mapping, whatever the machine's locale.
+    """
+    lower = F.collate(F.lower(F.collate(_c(col), "UNICODE")), "UTF8_BINARY")
+    return F.trim(F.regexp_replace(lower, r"\p{IsWhite_Space}+", " "))
+
+
 def number_or_null(text: Column | str) -> Column:
     """Double of ``text`` when it is written as a decimal number, else null (may be infinite)."""
     text = _c(text)

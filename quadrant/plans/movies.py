@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quadrant.functions.parsing import folded_text
+from quadrant.operators import backtest
 from quadrant.operators import integrity as I
 from quadrant.operators import ratings as R
 from quadrant.operators import recommend as REC
@@ -265,3 +267,28 @@ def materialize_table(spark: SparkSession, base_dir: str, name: str = "movie_ave
     path = location or shared_dir(spark, "tables", name)
     result = R.avg_rating_per_movie(_counted(spark, base_dir), read_table(spark, base_dir, "movies"))
     return materialize(result, name, kind="table", path=path)
+
+
+YEAR_2024 = 1704067200  # its start in UTC, in epoch seconds
+
+
+def recommender_backtest(spark: SparkSession, base_dir: str, cut_off: int = YEAR_2024, output: str | None = None) -> DataFrame:
+    """Errors of the recommender on ratings since ``cut_off``, learned from those before.
+
+    Every test rating is written with its prediction below ``output``.
+    """
+    counted = _counted(spark, base_dir)
+    output = output or shared_dir(spark, "recommender_backtest")
+    backtest.predict_points(counted.where(F.col("timestamp") < cut_off), counted.where(F.col("timestamp") >= cut_off)).write.parquet(output)
+    return backtest.errors(spark.read.parquet(output))
+
+
+def movie_tag_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's distinct tag texts, with case and spacing folded, in code-point order."""
+    t = read_tables(spark, base_dir, "tags", "taginfo", "movies", "users")
+    texts = t["taginfo"].select("tagid", folded_text("content").alias("text")).where("text != ''")
+    used = (t["tags"].join(t["users"], "userid", "left_semi").select("movieid", "tagid").distinct()
+            .join(t["movies"], "movieid", "left_semi"))
+    # a movie has at most as many texts as there are tags
+    summary = used.join(texts, "tagid").groupBy("movieid").agg(F.array_sort(F.collect_set("text")).alias("tag_texts"))
+    return summary.select("movieid", F.size("tag_texts").cast("long").alias("tag_count"), "tag_texts")
