@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrant.operators import fragment_store
 from quadrant.operators import partitioning as P
 from quadrant.session import shared_dir
 from quadrant.sources import feeds
@@ -174,3 +175,20 @@ def ratings_fragmentation(spark: SparkSession, base_dir: str, n: int = 5, root:
     P.write_layout(assigned.select("line_id", *RATING_COLUMNS, F.col("rr_part").alias("partition_id")),
                    os.path.join(root, "round_robin"), P.ROUND_ROBIN, n)
     return assigned.select("line_id", *RATING_COLUMNS, "range_part", "rr_part")
+
+
+def fragment_store_upkeep(spark: SparkSession, base_dir: str, store: str | None = None, n: int = 5,
+                          low: float = 1.5, high: float = 3.5) -> DataFrame:
+    """Store both layouts, append the feed month by month, and look up a range after each batch.
+
+    Batch 0 holds the ratings; each UTC month of arrival with valid feed lines is one more.
+    A store that exists is brought up to date: every batch replaces itself.
+    """
+    store = store or shared_dir(spark, "fragment_store")
+    ratings = read_table(spark, base_dir, "ratings")
+    fragment_store.append_batch(store, 0, ratings, P.round_robin_order(ratings), RATING_COLUMNS, n)
+    month = F.date_format(F.date_from_unix_date(F.floor(F.unix_timestamp("received_at") / 86400).cast("int")), "yyyy-MM")
+    new = feeds.load_ratings(read_table(spark, base_dir, "rating_feed")).where(F.col("rating").between(0, 5)).withColumn("month", month)
+    for i, row in enumerate(new.select("month").distinct().orderBy("month").collect(), 1):
+        fragment_store.append_batch(store, i, new.where(F.col("month") == row.month), [F.col("line_id")], RATING_COLUMNS, n)
+    return fragment_store.history(spark, store, "userid long, movieid long, rating double, timestamp long", low, high, n)

@@ -175,3 +175,38 @@ WHERE sqrt((x - -88.331492e0) * (x - -88.331492e0) + (y - 32.324142e0) * (y - 32
 UNION ALL
 SELECT 3, 'distancejoinquery', count(*) FROM usable_points a, usable_points b
 WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 1e-1"""
+
+
+def _trip_point(column: str, i: int) -> str:
+    return _field(f"translate({column}, '()', '')", i)
+
+
+_CURRENT_TRIPS = f"""
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) AS rn FROM trips
+), ends AS (
+  SELECT trip_id, {_trip_point('pickup_point', 1)} AS px, {_trip_point('pickup_point', 2)} AS py,
+         {_trip_point('dropoff_point', 1)} AS qx, {_trip_point('dropoff_point', 2)} AS qy
+  FROM versions WHERE rn = 1
+), pickups AS (
+  SELECT trip_id, px, py FROM ends WHERE px IS NOT NULL AND py IS NOT NULL
+)"""
+
+TRIP_FLOWS_SQL = f"""WITH {_CURRENT_TRIPS}, cells AS (
+  SELECT floor(px / 0.01e0) AS from_x, floor(py / 0.01e0) AS from_y, floor(qx / 0.01e0) AS to_x, floor(qy / 0.01e0) AS to_y FROM ends
+)
+SELECT CAST(from_x AS INT) AS from_x, CAST(from_y AS INT) AS from_y, CAST(to_x AS INT) AS to_x, CAST(to_y AS INT) AS to_y, count(*) AS trips
+FROM cells
+WHERE from_x BETWEEN -7450 AND -7370 AND to_x BETWEEN -7450 AND -7370 AND from_y BETWEEN 4050 AND 4090 AND to_y BETWEEN 4050 AND 4090
+GROUP BY ALL"""
+
+PICKUPS_NEAR_PLACES_SQL = f"""WITH {POINTS_CTE}, {_CURRENT_TRIPS}
+SELECT place_id, count(*) AS pickups FROM usable_points, pickups
+WHERE sqrt((px - x) * (px - x) + (py - y) * (py - y)) <= 0.1e0
+GROUP BY place_id"""
+
+NEAREST_PLACE_SQL = f"""WITH {POINTS_CTE}, {_CURRENT_TRIPS}, distances AS (
+  SELECT trip_id, min({{'distance': sqrt((px - x) * (px - x) + (py - y) * (py - y)), 'place_id': place_id}}) AS best
+  FROM usable_points, pickups GROUP BY trip_id
+)
+SELECT trip_id, best.place_id AS place_id, best.distance AS distance FROM distances"""

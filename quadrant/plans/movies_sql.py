@@ -205,3 +205,30 @@ WITH cu AS (SELECT DISTINCT userid FROM users WHERE userid IS NOT NULL AND name
      )
 SELECT table_name, rows_in, rows_kept, rows_in - rows_kept AS rows_rejected
 FROM rows_in JOIN kept USING (table_name)"""
+
+
+RECOMMENDER_BACKTEST_SQL = f"""WITH {COUNTED}, training AS (
+  SELECT * FROM counted WHERE timestamp < 1704067200
+), averages AS (
+  SELECT movieid, avg(rating) AS a FROM training GROUP BY movieid
+), tests AS (
+  SELECT userid, movieid, rating FROM counted WHERE timestamp >= 1704067200
+), weights AS (
+  SELECT t.userid, t.movieid, 1 - abs(s.a - m.a) / 5 AS sim, r.rating
+  FROM tests t JOIN averages m USING (movieid) JOIN training r ON r.userid = t.userid JOIN averages s ON s.movieid = r.movieid
+), predictions AS (
+  SELECT userid, movieid, sum(sim * rating) / nullif(sum(sim), 0) AS prediction FROM weights GROUP BY userid, movieid
+)
+SELECT count(*) AS test_ratings, count(prediction) AS predicted, avg(abs(prediction - rating)) AS mae,
+       sqrt(avg((prediction - rating) * (prediction - rating))) AS rmse
+FROM tests LEFT JOIN predictions USING (userid, movieid)"""
+
+# white space beyond ASCII is listed because the regular expressions here know none
+MOVIE_TAG_SUMMARY_SQL = """WITH texts AS (
+  SELECT tagid, trim(regexp_replace(lower(content), '[\\t-\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+', ' ', 'g')) AS text
+  FROM taginfo
+), used AS (
+  SELECT DISTINCT movieid, text FROM tags JOIN texts USING (tagid)
+  WHERE text != '' AND userid IN (SELECT userid FROM users) AND movieid IN (SELECT movieid FROM movies)
+)
+SELECT movieid, count(*) AS tag_count, list(text ORDER BY text) AS tag_texts FROM used GROUP BY movieid"""

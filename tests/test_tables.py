@@ -14,6 +14,11 @@ from quadrant.plans import (feeds, fragments, fragments_sql, geometry_sql, hotsp
 from tests.compare import compare
 
 CASES = [
+    (hotspots.trip_flows, geometry_sql.TRIP_FLOWS_SQL),
+    (spatial.pickups_near_places, geometry_sql.PICKUPS_NEAR_PLACES_SQL),
+    (spatial.nearest_place, geometry_sql.NEAREST_PLACE_SQL),
+    (movies.recommender_backtest, movies_sql.RECOMMENDER_BACKTEST_SQL),
+    (movies.movie_tag_summary, movies_sql.MOVIE_TAG_SUMMARY_SQL),
     (hotspots.assign_cells, hotspots_sql.ASSIGN_CELLS_SQL),
     (hotspots.cell_counts, hotspots_sql.CELL_COUNTS_SQL),
     (hotspots.cell_statistics, hotspots_sql.CELL_STATISTICS_SQL),
