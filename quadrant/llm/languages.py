@@ -75,7 +75,7 @@ def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = totals.setdefault(language, np.zeros((1 << BITS) + len(_NAMES), np.int64))
             for a, b in text_batches(texts):
                 places, starts, stops, scripts, _ = _words(texts[a:b])
-                inside = np.zeros(len(places) + 1, np.int8)
+                inside = np.zeros(len(places) + 1, np.int16)
                 inside[starts], inside[stops] = 1, -1
                 own += np.bincount(np.concatenate([places[np.cumsum(inside[:-1]) > 0], (1 << BITS) + scripts]), minlength=len(own))
     for language, own in totals.items():
@@ -125,7 +125,7 @@ def best_path(scores: np.ndarray, sizes: np.ndarray, switch: float = SWITCH) ->
         at = first[texts] + k
         before[at] = now[texts] - now[texts].max(axis=1, keepdims=True)
         now[texts] = (before[at][:, :, None] + across[at]).max(axis=1)
-    stays, sources = np.empty((CHUNK, total, n_lang), bool), np.empty((CHUNK, total), np.int8)
+    stays, sources = np.empty((CHUNK, total, n_lang), bool), np.empty((CHUNK, total), np.int16)
     value = before
     for t, step in enumerate(grid):
         sources[t] = value.argmax(axis=1)
@@ -133,8 +133,8 @@ def best_path(scores: np.ndarray, sizes: np.ndarray, switch: float = SWITCH) ->
         stays[t] = value >= best
         value = np.maximum(value, best) + step
     # back from every possible last language of a chunk, then choose chunk by chunk
-    path = np.empty((CHUNK, total, n_lang), np.int8)
-    state, lines = np.tile(np.arange(n_lang, dtype=np.int8), (total, 1)), np.arange(total)[:, None]
+    path = np.empty((CHUNK, total, n_lang), np.int16)
+    state, lines = np.tile(np.arange(n_lang, dtype=np.int16), (total, 1)), np.arange(total)[:, None]
     for t in range(CHUNK - 1, -1, -1):
         path[t] = state
         state = np.where(stays[t][lines, state], state, sources[t][:, None])
