@@ -9,7 +9,7 @@ and its margin is turned into a probability on a part of the sample left out of
 Labels are 0 or 1; others, and null labels, are ignored, and of repeated labels of one
 key the highest counts.  Null and empty texts have no features and get the model's
 base score.  Every row is scored, repeated and null keys too; other columns are ignored.
-Training needs labelled rows of both classes.
+Without labelled rows of both classes every text gets the share of label 1, 0.5 if there are none.
 """
 
 from __future__ import annotations
@@ -139,7 +139,8 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     features = [np.frombuffer(f, "<u4") for f in sample["features"].to_pylist()]
     marks = np.array(sample["label"].to_pylist(), np.int64)
     if len(set(marks.tolist())) < 2:
-        raise ValueError("training needs labelled documents of both classes")
+        # nothing to tell apart: every text gets the smoothed share of label 1
+        return Model(np.zeros(PLACES, np.float32), 0.0, 0.0, float(np.log((marks == 1).sum() + 1) - np.log((marks == 0).sum() + 1)))
     held = np.arange(len(marks)) % 5 == 4 if min(np.bincount(marks)) >= 25 else np.zeros(len(marks), bool)
     fit = np.flatnonzero(~held)
     weight = len(fit) / (2 * np.bincount(marks[fit], minlength=2))
