@@ -2,7 +2,7 @@
 
 A line fails as navigation (many short items between separators), as boilerplate
 (licence, copyright, cookie and similar notices) or for its marks (long without
-closing punctuation, mostly symbols, or shouted).  Failed lines are removed; a
+any closing punctuation, mostly symbols, or shouted).  Failed lines are removed; a
 document that loses too large a part of its text, has under ten words, or repeats
 itself too much is rejected.  Everything is built-in column functions within one
 row, so a scan does all of the work and nothing is shuffled.
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT, MAX_LOST = 10, 20, 0.5
+# marks that end a sentence: before a blank or the line's end in scripts with blanks after them, anywhere in others
+SENTENCE_END = r"""[.!?…:;।॥؟؛۔։።፧။។]["'”’»)\]]*(\s|$)|[。！？；：｡།]"""
 BOILERPLATE = (r"(?i)^\W*(all rights reserved|copyright\b|\(c\) \d{4}|released under|licensed under|this work is licensed"
                r"|.*\b(cookie policy|privacy policy|terms of (use|service)|enable javascript|subscribe to our|sign up for)\b)")
 
@@ -69,7 +71,7 @@ def line_fails(line: Column, n_words: Column) -> Column:
     symbols = count_of(line, SYMBOLS + "{}[]~^=_\\") * 4 > n_words * 2
     shouted = (n_words >= 3) & (count_of(line, "!") * 3 > n_words) | \
         (F.char_length(line) >= 30) & (F.upper(line) == line) & (F.lower(line) != line)
-    unclosed = (n_words >= 30) & ~F.rtrim(line).rlike(r"""[.!?…:;]["'”’»)]*$""")
+    unclosed = (n_words >= 30) & ~line.rlike(SENTENCE_END)
     return (n_words > 0) & (navigation | symbols | shouted | unclosed | line.rlike(BOILERPLATE))
 
 
