@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrant.llm.components import stored
 from quadrant.llm.encoding import WordEncoder, small_batches, text_batches
 from quadrant.llm.hashing import hash_slices
 from quadrant.llm.merges import byte_characters, merges_of
@@ -186,9 +187,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(texts: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent words of a one-column frame, counted over all rows."""
-    counts = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    """The most frequent words of a one-column frame, counted over all rows: at most ``limit``.
+
+    A histogram of the counts gives the least count at which the words still fit; only
+    those are collected.  Words that tie across the limit are all left out.
+    """
+    counts = stored(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # frequencies beyond 20 bits share one entry in eight of their size, so the histogram stays small
+    size = F.when(F.col("n") < 1 << 20, F.col("n")).otherwise(F.lit(1 << 20) + F.floor(F.log2("n") * 8).cast("long"))
+    histogram = counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("size")).collect()
+    total, least = 0, None
+    for row in histogram:
+        total += row.words
+        if total > limit:
+            break
+        least = row.size
+    if least is None:
+        return []
+    return [r.word for r in counts.where(size >= least).orderBy(F.desc("n"), "word").collect()]
 
 
 @functools.lru_cache(maxsize=1)

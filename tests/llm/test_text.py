@@ -179,5 +179,28 @@ def test_quality_model_on_held_out_texts(spark):
     assert len(found) == 302 and all(0 <= r.score <= 1 for r in found)
     assert all((r.score >= 0.5) == (r.doc_id % 3 > 0) for r in found if r.doc_id is not None and 200 <= r.doc_id < 300)
     assert quality_model.keep_good(docs, model).columns == docs.columns
-    with pytest.raises(ValueError):
-        quality_model.train(docs, labels.where("quality = 1"))
+    one_class = quality_model.train(docs, labels.where("quality = 1"))
+    assert len({r.score for r in quality_model.score(docs, one_class).collect()}) == 1
+
+
+def test_long_lines_in_other_scripts_and_cut_off_ones_stay(spark):
+    hindi = " ".join(f"{word}{'अआइईउऊ'[i]}" for i in range(6) for word in ["नदी", "के", "किनारे", "एक", "पुराना", "गाँव"]) + "।"
+    words = [f"word{i}" for i in range(60)]
+    cut_off = " ".join(words[:20]) + ". " + " ".join(words[20:])
+    lines = line_rules.clean(_docs(spark, [(1, hindi), (2, cut_off), (3, " ".join(words))])).orderBy("doc_id").collect()
+    assert [bool(r.cleaned_text) for r in lines] == [True, True, False]
+
+
+def test_more_than_127_languages_fit_a_path():
+    scores = np.zeros((40, 200), np.float32)
+    scores[:20, 150], scores[20:, 199] = 50, 50
+    assert languages.best_path(scores, np.array([40])).tolist() == [150] * 20 + [199] * 20
+
+
+def test_quality_without_labels(spark):
+    docs = _docs(spark, [(1, "some text"), (2, None)])
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    none, one = quality_model.train(docs, labels.where("false")), quality_model.train(docs, labels)
+    assert {r.score for r in quality_model.score(docs, none).collect()} == {0.5}
+    assert all(r.score > 0.5 for r in quality_model.score(docs, one).collect())
+    assert quality_model.score(docs.where("false"), quality_model.train(docs.where("false"), labels)).count() == 0
