@@ -75,13 +75,15 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: list[
 # ---------------------------------------------------------------------------
 # merge on read: an append-only change log per micro-batch plus periodic compaction
 
-def append_changes(updates: DataFrame, path: str, batch_id: int, keys: list[str], order: list[str]) -> None:
+def append_changes(updates: DataFrame, path: str, batch_id: int, keys: list[str], order: list[str],
+                   unique: bool = False) -> None:
     """Write the batch's latest row per key under ``<path>/log/batch_id=<id>``.
 
     A replayed batch replaces its own folder, so the log never holds a batch twice.
-    The cost of a batch follows the batch, not the table.
+    The cost of a batch follows the batch, not the table.  ``unique`` promises at most
+    one row per key.
     """
-    rows = keep_latest(updates, keys, order).withColumn("batch_id", F.lit(int(batch_id)))
+    rows = (updates if unique else keep_latest(updates, keys, order)).withColumn("batch_id", F.lit(int(batch_id)))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{path}/log"))
 
@@ -92,16 +94,28 @@ def _folded(base: DataFrame | None) -> int:
     return -1 if last is None else last
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame | None:
-    """The current table: latest row per key over the newest base and the batches after it."""
+def stored_changes(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """All rows of the newest base and the batches after it, which may repeat a key.
+
+    ``before`` leaves out the batches from that one on, unless the base holds them already.
+    """
     base, log = (read_table_if_exists(spark, f"{path}/{part}") for part in ("base", "log"))
     if log is None:
         return None
     folded = _folded(base)
-    rows = log.where(F.col("batch_id") > folded).drop("batch_id")
+    later = F.col("batch_id") > folded
+    if before is not None:
+        later &= F.col("batch_id") < before
+    rows = log.where(later).drop("batch_id")
     if folded >= 0:
         rows = rows.unionByName(base.where(F.col("upto") == folded).drop("upto"))
-    return keep_latest(rows, keys, order)
+    return rows
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame | None:
+    """The current table: latest row per key over the newest base and the batches after it."""
+    rows = stored_changes(spark, path)
+    return None if rows is None else keep_latest(rows, keys, order)
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame:

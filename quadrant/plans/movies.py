@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrant.functions.parsing import folded_text
-from quadrant.operators import backtest
+from quadrant.operators import backtest, feed_merge
 from quadrant.operators import integrity as I
 from quadrant.operators import ratings as R
 from quadrant.operators import recommend as REC
-from quadrant.operators.upsert import merge_latest
+from quadrant.operators.upsert import append_changes, merge_latest, read_table_if_exists
 from quadrant.session import shared_dir
 from quadrant.sources.sinks import materialize
 from quadrant.sources.tables import MOVIE_TABLES, read_table, read_tables
@@ -261,6 +261,19 @@ def movie_db_load(spark: SparkSession, base_dir: str, output_dir: str | None = N
     return spark.createDataFrame(rows, LOAD_SCHEMA)
 
 
+def movie_db_feed_merge(spark: SparkSession, base_dir: str, store: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Merge the ratings feed into the store of current ratings: how the average of each movie it names moves.
+
+    A new store starts with the counted ratings.  Each feed needs a ``batch_id`` of its
+    own, above those merged before; rejected lines go to ``<store>/rejected``.
+    """
+    store = store or shared_dir(spark, "ratings_store")
+    if read_table_if_exists(spark, f"{store}/log") is None:
+        append_changes(_counted(spark, base_dir), store, 0, feed_merge.PAIR, feed_merge.LATEST, unique=True)
+    t = read_tables(spark, base_dir, "rating_feed", "users", "movies")
+    return feed_merge.merge_feed(t["rating_feed"], t["users"], t["movies"], store, batch_id)
+
+
 def materialize_table(spark: SparkSession, base_dir: str, name: str = "movie_averages",
                       location: str | None = None) -> DataFrame:
     """Store the per-movie averages as a named table and read them back by name."""

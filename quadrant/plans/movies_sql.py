@@ -2,6 +2,7 @@
 (IN / NOT IN subqueries, window de-duplication, all seen x unseen pairs)."""
 
 from quadrant.operators.integrity import FOREIGN_KEYS, PRIMARY_KEYS
+from quadrant.plans.geometry_sql import ACCEPTED_FEED_CTE
 from quadrant.sources.tables import MOVIE_TABLES, SCHEMAS
 
 COUNTED = """
@@ -232,3 +233,17 @@ MOVIE_TAG_SUMMARY_SQL = """WITH texts AS (
   WHERE text != '' AND userid IN (SELECT userid FROM users) AND movieid IN (SELECT movieid FROM movies)
 )
 SELECT movieid, count(*) AS tag_count, list(text ORDER BY text) AS tag_texts FROM used GROUP BY movieid"""
+
+MOVIE_DB_FEED_MERGE_SQL = f"""WITH {ACCEPTED_FEED_CTE}, {COUNTED}, fed AS (
+  SELECT userid, movieid, rating, timestamp FROM accepted
+  WHERE userid IN (SELECT userid FROM users) AND movieid IN (SELECT movieid FROM movies)
+), merged AS (
+  SELECT movieid, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY userid, movieid ORDER BY timestamp DESC, rating DESC) AS place
+    FROM (SELECT * FROM counted UNION ALL SELECT * FROM fed)
+  ) WHERE place = 1
+), before AS (SELECT movieid, count(*) AS n, avg(rating) AS mean FROM counted GROUP BY movieid)
+SELECT m.movieid, coalesce(any_value(b.n), 0) AS count_before, any_value(b.mean) AS average_before,
+       count(*) AS count_after, avg(m.rating) AS average_after
+FROM merged m LEFT JOIN before b ON b.movieid = m.movieid
+WHERE m.movieid IN (SELECT movieid FROM fed) GROUP BY m.movieid"""
