@@ -180,9 +180,10 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     verifier = _Verifier(docs, nodes, words, percent)
     folded = [F.array(*[F.col("odd")[i] for i in range(k, PIECES // 64, COARSE // 64)]) for k in range(COARSE // 64)]
     coarse = F.array(*[F.aggregate(f, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)) for f in folded])
-    grams = nodes.select("node", "n", coarse.alias("coarse"), F.posexplode("prefix").alias("at", "gram"))
+    grams = nodes.select("node", F.posexplode("prefix").alias("at", "gram"))
     common = nodes.select(F.explode("prefix").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    members = stored(grams.join(common, "gram"), "prefix-grams")
+    # most n-grams occur in one prefix only: what describes their nodes is joined to the others alone
+    members = stored(grams.join(common, "gram").join(nodes.select("node", "n", coarse.alias("coarse")), "node"), "prefix-grams")
     labels = nodes.select("node", F.col("node").alias("label"))
     for turn in range(PIVOT_ROUNDS + 1):
         now = (members.join(labels.where("node != label"), "node", "left")
