@@ -3,6 +3,8 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from quadrant.operators import ratings as R
 from quadrant.operators import recommend as REC
 
@@ -77,6 +79,12 @@ def test_item_similarity_pairs(spark):
     assert got == {(1, 3): 1 - abs(3.0 - 1.0) / 5, (2, 3): 1 - abs(2.0 - 1.0) / 5}
 
 
+def test_item_similarity_is_spread_over_tasks(spark):
+    counted = _counted(spark, [(1, m, 4.0) for m in range(20)] + [(2, m, 2.0) for m in range(20, 60)])
+    tasks = REC.item_similarity(counted, 1).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 20 * 40
+
+
 def test_counted_ratings_rules(spark):
     ratings = spark.createDataFrame(
         [(1, 1, 3.0, 10), (1, 1, 4.0, 20), (1, 1, 2.0, 20), (1, 2, None, 30), (1, 3, 5.5, 1), (9, 1, 3.0, 1),
