@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a table that only the steps inside read: its new folder is deleted afterwards."""
+    context, path = df.sparkSession.sparkContext, shared_dir(df.sparkSession, name)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Join the components that ``links`` (columns a, b: labels) connect.
 

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.llm.components import merge_components, stored
+from quadrant.llm.components import merge_components, stored, stored_for_now
 from quadrant.llm.encoding import small_batches, text_batches
 from quadrant.llm.hashing import mix
 from quadrant.llm.near_duplicates import shingle_sets
@@ -128,6 +128,17 @@ def _possible(percent: int) -> Column:
             & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))) & ~_apart(percent, "coarse", COARSE))
 
 
+def _first(percent: int) -> Column:
+    """Whether a pair can be at the threshold if it shares no n-gram before the places at_a and at_b."""
+    most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
+
+
+def _early(percent: int) -> Column:
+    """Whether a set can first meet one of its own size or larger at the place ``at``."""
+    return (100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n")
+
+
 def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, flat, sizes in _sets(batches, words):
@@ -156,12 +167,14 @@ class _Verifier:
         carriers = stored(wanted.join(self.nodes.select("node", "carrier"), "node").select("carrier"), "carriers")
         if carriers.count() <= BROADCAST_ROWS:
             carriers = F.broadcast(carriers)
-        sets = stored(self.docs.join(carriers, "carrier", "left_semi").select("text")
-                      .mapInArrow(_full_sets(self.words), "node long, grams array<long>").dropDuplicates(["node"]), "sets")
-        a, b = (sets.select(F.col("node").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-        shared = F.size(F.array_intersect("grams_a", "grams_b"))
-        return stored(pairs.join(a, "a").join(b, "b")
-                      .where((100 + self.percent) * shared >= self.percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "links")
+        full = (self.docs.join(carriers, "carrier", "left_semi").select("text")
+                .mapInArrow(_full_sets(self.words), "node long, grams array<long>").dropDuplicates(["node"]))
+        # full sets take more room than all else, so they go before the next turn
+        with stored_for_now(full, "sets") as sets:
+            a, b = (sets.select(F.col("node").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
+            shared = F.size(F.array_intersect("grams_a", "grams_b"))
+            return stored(pairs.join(a, "a").join(b, "b")
+                          .where((100 + self.percent) * shared >= self.percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "links")
 
 
 def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -172,18 +185,22 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     """
     # the row whose text stands for a node is found again by a hash of key and text
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("carrier"))
-    every = stored(_described(docs, words, percent), "prefixes")
     first = F.struct(F.col("key").isNull().alias("nameless"), "key")
-    nodes = stored(every.where("node IS NOT NULL").groupBy("node")
-                   .agg(F.min(first).alias("first"), F.min(F.struct("carrier", "n", "odd", "prefix")).alias("row"))
-                   .select("node", "first", "row.*"), "nodes")
+    with stored_for_now(_described(docs, words, percent), "prefixes") as described:
+        every = stored(described.select("key", "n", "node"), "rows")
+        nodes = stored(described.where("node IS NOT NULL").groupBy("node")
+                       .agg(F.min(first).alias("first"), F.min(F.struct("carrier", "n", "odd", "prefix")).alias("row"))
+                       .select("node", "first", "row.*"), "nodes")
     verifier = _Verifier(docs, nodes, words, percent)
     folded = [F.array(*[F.col("odd")[i] for i in range(k, PIECES // 64, COARSE // 64)]) for k in range(COARSE // 64)]
     coarse = F.array(*[F.aggregate(f, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)) for f in folded])
-    grams = nodes.select("node", F.posexplode("prefix").alias("at", "gram"))
-    common = nodes.select(F.explode("prefix").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # dealt once by n-gram: the aggregate and the join below read the same shuffle files, as both use all
+    # columns and the filter that the last join needs is there for both
+    grams = nodes.where("node IS NOT NULL").select("node", "n", F.posexplode("prefix").alias("at", "gram")).repartition("gram")
+    common = (grams.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.max(_early(percent)).alias("early"))
+              .where("low < high AND early").select("gram"))
     # most n-grams occur in one prefix only: what describes their nodes is joined to the others alone
-    members = stored(grams.join(common, "gram").join(nodes.select("node", "n", coarse.alias("coarse")), "node"), "prefix-grams")
+    members = stored(grams.join(common, "gram").join(nodes.select("node", coarse.alias("coarse")), "node"), "prefix-grams")
     labels = nodes.select("node", F.col("node").alias("label"))
     for turn in range(PIVOT_ROUNDS + 1):
         now = (members.join(labels.where("node != label"), "node", "left")
@@ -198,6 +215,9 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
             left = stored(now.join(mixed.select("gram"), "gram"), "open")
             met = left.select("gram", F.col("one").alias("a")).join(left.select("gram", F.col("one").alias("b")), "gram").where("a.node < b.node")
         met = met.where("a.label != b.label").select(*[F.col(f"{x}.{c}").alias(f"{c}_{x}") for x in "ab" for c in ("node", "at", "n", "coarse")])
+        if turn == PIVOT_ROUNDS:
+            # all pairs meet here, so each needs to pass at the first n-gram that both sets have only
+            met = met.where(_first(percent))
         links = verifier.links(met.where(_possible(percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
         ends = [labels.select(F.col("node").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab"]
         labels = merge_components(labels, links.join(ends[0], "a").join(ends[1], "b")

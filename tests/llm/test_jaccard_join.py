@@ -1,8 +1,11 @@
 import random
+from pathlib import Path
 
 import numpy as np
 
 from quadrant.llm import jaccard_join, queries
+from quadrant.llm.components import stored_for_now
+from quadrant.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, node string, label string"
 
@@ -71,3 +74,20 @@ def test_prefixes_hold_the_rarest_and_always_meet():
         a, b = set(flat[:length[0]].tolist()), set(flat[length[0]:].tolist())
         union = len(set(own[0].tolist()) | set(own[1].tolist()))
         assert 100 * len(shared) < 80 * union or a & b
+
+
+def test_pairs_go_on_only_where_a_first_shared_ngram_can_lie(spark):
+    # sets of 100 at 85 % share 92 n-grams or more, so the first one is among the first 9 of both
+    pairs = spark.createDataFrame([(100, 100, 0, 8), (100, 100, 8, 8), (100, 100, 9, 9), (100, 100, 14, 14), (100, 117, 0, 17), (100, 117, 1, 17)],
+                                  "n_a long, n_b long, at_a int, at_b int")
+    assert [r[0] for r in pairs.select(jaccard_join._first(85)).collect()] == [True, True, False, False, True, False]
+
+
+def test_full_sets_are_deleted_after_use(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "quadrant"
+    kept = {p for name in ("sets", "prefixes") for p in root.glob(f"{name}/*")}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(_texts(3))], "doc_id long, text string")
+    assert jaccard_join.similar_documents(docs).count() == docs.count()
+    assert {p for name in ("sets", "prefixes") for p in root.glob(f"{name}/*")} <= kept
+    with stored_for_now(docs, "sets") as table:
+        assert table.count() == docs.count() and len(list(root.glob("sets/*"))) > 0
