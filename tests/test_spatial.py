@@ -3,6 +3,8 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from quadrant.functions.spatial_sql import register_spatial_functions
 from quadrant.operators import spatial as S
 
@@ -111,6 +113,27 @@ def test_range_counts_equal_brute_force(spark):
         assert got == want, size
 
 
+def test_range_counts_look_at_few_points_outside(spark, monkeypatch):
+    rng = random.Random(22)
+    pts = [(i, rng.uniform(0, 3), rng.uniform(0, 3)) for i in range(3000)]
+    small = [(i, x, y, x + 0.5, y + 0.5) for i, x, y in ((i, rng.uniform(0, 2.5), rng.uniform(0, 2.5)) for i in range(20))]
+    large = [(100 + i, 0.01 * i, 0.0, 3.0, 2.9) for i in range(10)]
+    pdf = spark.createDataFrame(pts, "place_id long, x double, y double")
+
+    def counts(rects, **kw):
+        rdf = spark.createDataFrame(rects, "zone_id long, xmin double, ymin double, xmax double, ymax double")
+        inside = sum(x0 <= x <= x1 and y0 <= y <= y1 for _, x0, y0, x1, y1 in rects for _, x, y in pts)
+        return S.range_join_count(pdf, rdf, **kw), inside
+
+    # the large ones take more fine tiles than the limit, so coarser cells are used
+    found, inside = counts(small + large, broadcast_rows=6000)
+    assert found == inside
+    # without the exact test all points in the cells that a rectangle touches are counted
+    monkeypatch.setattr(S, "inside", lambda *_: F.lit(True))
+    touched, inside = counts(small)
+    assert inside < touched < 1.2 * inside
+
+
 def test_one_huge_rectangle_and_points_exactly_at_the_distance(spark):
     points = spark.createDataFrame([(1, 0.5, 0.5, None), (2, 0.5, 0.5, "a"), (3, 9.0, 9.0, "a"), (4, -0.43, 0.0, "b")],
                                    "place_id long, x double, y double, category string")
